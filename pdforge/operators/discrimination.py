@@ -26,7 +26,12 @@ def score_counts(df: DataFrame, group_cols: list[str], score_col: str, label_col
 def cumulative_counts(df: DataFrame, group_cols: list[str], score_col: str, label_col: str) -> DataFrame:
     """Per (group, score): pos, neg, pos_before/neg_before (strictly lower
     scores) and the group totals P and N."""
-    sc = score_counts(df, group_cols, score_col, label_col)
+    return cumulate_score_counts(score_counts(df, group_cols, score_col, label_col), group_cols, score_col)
+
+
+def cumulate_score_counts(sc: DataFrame, group_cols: list[str], score_col: str) -> DataFrame:
+    """Prefix sums and totals for a table of (group, score, pos, neg); pos and
+    neg may be weights."""
     cum = prefix_sums(sc, group_cols, score_col, ["pos", "neg"])
     totals = sc.groupBy(*group_cols).agg(F.sum("pos").alias("_P"), F.sum("neg").alias("_N"))
     if not group_cols:
@@ -51,6 +56,11 @@ def auc_from_counts(cum: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
+def auc_of_score_counts(sc: DataFrame, group_cols: list[str], score_col: str) -> DataFrame:
+    """AUC from pre-aggregated (group, score, pos, neg) rows."""
+    return auc_from_counts(cumulate_score_counts(sc, group_cols, score_col), group_cols)
+
+
 def auc(df: DataFrame, group_cols: list[str], score_col: str, label_col: str) -> DataFrame:
     """Exact AUC and Gini per group."""
     return auc_from_counts(cumulative_counts(df, group_cols, score_col, label_col), group_cols)
