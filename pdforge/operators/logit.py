@@ -87,39 +87,45 @@ def linear_predictor(features: list[str], beta: dict[str, float]) -> Column:
 
 def _expanded(table: DataFrame, features: list[str], models: list[tuple[int, int | None, np.ndarray]], part_col: str | None,
               parts: list[int], train: bool) -> DataFrame:
-    """Each row joined to the models that use it, as a generated column.
+    """Each row paired with the models that use it.
 
     ``train``: a model uses the rows of every part except its hold-out;
     otherwise it uses exactly the rows of its hold-out part.
-    """
-    def entry(m, vec):
-        return F.struct(F.lit(m).alias("m"), *[F.lit(float(vec[i])).alias(f"b{i}") for i in range(len(features) + 1)])
 
+    With a part column the coefficients travel as a small table of
+    (part, model, b0..bk) rows, at most models x parts long whatever the data
+    size, broadcast and equi-joined on the part: the plan stays the same size
+    however many models share the pass.  Without one (a handful of models of a
+    selection round) each row explodes a literal array of the coefficients.
+    """
+    k = len(features) + 1
+    bcols = [f"_b{i}" for i in range(k)]
     if part_col is None:
-        arr = F.array(*[entry(m, vec) for m, _, vec in models])
-        src = table.select("*", F.explode(arr).alias("_mb"))
+        arr = F.array(*[F.struct(F.lit(m).alias("_m"), *[F.lit(float(vec[i])).alias(bcols[i]) for i in range(k)])
+                        for m, _, vec in models])
+        src = table.select("*", F.inline(arr))
     else:
-        by_part = []
+        rows = []
         for p in parts:
-            if train:
-                members = [(m, vec) for m, h, vec in models if h != p]
-            else:
-                members = [(m, vec) for m, h, vec in models if h == p]
-            if members:
-                by_part += [F.lit(p), F.array(*[entry(m, vec) for m, vec in members])]
-        if not by_part:
+            for m, h, vec in models:
+                if (h != p) if train else (h == p):
+                    rows.append((p, m, *[float(v) for v in vec]))
+        if not rows:
             return None
-        mp = F.create_map(*by_part)
-        src = table.select("*", F.explode(F.element_at(mp, F.col(part_col))).alias("_mb"))
-    eta = F.col("_mb.b0")
+        spark = table.sparkSession
+        coef = spark.createDataFrame(rows, f"`{part_col}` int, _m int, " + ", ".join(f"{b} double" for b in bcols))
+        src = table.join(F.broadcast(coef), part_col)
+    eta = F.col(bcols[0])
     for i, f in enumerate(features):
-        eta = eta + F.col(f"_mb.b{i + 1}") * F.col(f)
-    return src.withColumn("_eta", eta).withColumn("_m", F.col("_mb.m"))
+        eta = eta + F.col(bcols[i + 1]) * F.col(f)
+    return src.withColumn("_eta", eta)
 
 
 def _evaluate(table, features, models, part_col, parts):
     """Per model id: (loss, gradient, Hessian, rows) at the given coefficients."""
     src = _expanded(table, features, models, part_col, parts, train=True)
+    if src is None:
+        return {}
     k = len(features) + 1
     p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))
     n, y = F.col("_n"), F.col("_y")
@@ -207,7 +213,7 @@ def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col:
             g, h = g_full[T], h_full[np.ix_(T, T)]
             obj = loss + _penalty(st["trial"], st["pen"], s.l1, s.l2)
             st["it"] += 1
-            accept = st["obj"] is None or obj <= st["obj"] + 1e-13 * abs(st["obj"])
+            accept = st["obj"] is None or obj <= st["obj"] + 1e-12 * max(1.0, abs(st["obj"]))
             if accept:
                 prev = st["obj"]
                 moved = st["trial"] - st["beta"]
@@ -223,7 +229,7 @@ def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col:
                 st.update(d=d, step=1.0, trial=st["beta"] + d)
             else:
                 st["step"] *= 0.5
-                if st["step"] < 1e-10:
+                if st["step"] < 1e-6:
                     st.update(done=True, ok=True)
                     continue
                 st["trial"] = st["beta"] + st["step"] * st["d"]
