@@ -8,6 +8,8 @@ order statistics of :mod:`pdforge.operators.order_stats`.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,12 @@ def _clean(df: DataFrame, name: str):
 def schema_summary(df: DataFrame) -> DataFrame:
     """One row per column: name, 1-based position, Spark SQL type, table rows."""
     n_rows = df.count()
-    rows = [(f.name, i + 1, f.dataType.simpleString(), n_rows) for i, f in enumerate(df.schema.fields)]
+    # a naive parquet timestamp reads as timestamp_ntz; both are reported as "timestamp"
+    names = {"timestamp_ntz": "timestamp"}
+    rows = [
+        (f.name, i + 1, names.get(f.dataType.simpleString(), f.dataType.simpleString()), n_rows)
+        for i, f in enumerate(df.schema.fields)
+    ]
     return df.sparkSession.createDataFrame(
         rows, "column_name string, position int, data_type string, n_rows bigint"
     )
@@ -143,30 +150,60 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float], accu
 def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every ordered pair over pairwise complete rows.
 
-    One pass of numerically stable co-moment aggregates per unordered pair; r is
-    null with fewer than 2 pairs or a constant column.
+    r is null with fewer than 2 pairs or a constant column.  Two passes: the
+    first finds each column's mean, used as a shift that keeps the sums of the
+    second pass well conditioned.  In the second every task reduces its rows
+    with numpy to p x p pairwise-complete sums (pairs, sum x, sum x^2, sum xy)
+    of the shifted values, and a groupBy over the p^2 cells adds the task
+    partials.  Work per row is vectorised and the shuffle is p^2 small rows per
+    task whatever the table size.
     """
+    p = len(columns)
     clean = df.select(*[_clean(df, c).alias(c) for c in columns])
-    aggs = []
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    for i, j in pairs:
-        x, y = F.col(columns[i]), F.col(columns[j])
-        xm, ym = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-        aggs += [
-            F.count(F.when(x.isNotNull() & y.isNotNull(), 1)).alias(f"n_{i}_{j}"),
-            F.covar_pop(xm, ym).alias(f"c_{i}_{j}"),
-            F.var_pop(xm).alias(f"vx_{i}_{j}"),
-            F.var_pop(ym).alias(f"vy_{i}_{j}"),
-        ]
-    wide = clean.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        n, c, vx, vy = (F.col(f"{p}_{i}_{j}") for p in ("n", "c", "vx", "vy"))
-        r = F.when((n >= 2) & (vx > 0) & (vy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), c / F.sqrt(vx * vy))))
-        entries.append(F.struct(F.lit(columns[i]).alias("x"), F.lit(columns[j]).alias("y"), n.cast("bigint").alias("n_pairs"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(columns[j]).alias("x"), F.lit(columns[i]).alias("y"), n.cast("bigint").alias("n_pairs"), r.alias("r")))
-    return wide.select(F.explode(F.array(*entries)).alias("s")).select("s.*")
+    means = clean.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    shifts = np.array([means[c] if means[c] is not None else 0.0 for c in columns], dtype=float)
+    cells = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+
+    def partial_sums(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan) - shifts
+            present = ~np.isnan(x)
+            m = present.astype(float)
+            x0 = np.where(present, x, 0.0)
+            part = np.stack([m.T @ m, x0.T @ m, (x0 * x0).T @ m, x0.T @ x0])
+            acc = part if acc is None else acc + part
+        if acc is None:
+            return
+        n, sx, sxx, sxy = acc
+        i, j = np.meshgrid(np.arange(p), np.arange(p), indexing="ij")
+        yield pd.DataFrame({
+            "i": i.ravel().astype("int32"), "j": j.ravel().astype("int32"), "n": n.ravel(),
+            "sx": sx.ravel(), "sy": sx.T.ravel(), "sxx": sxx.ravel(), "syy": sxx.T.ravel(), "sxy": sxy.ravel(),
+        })
+
+    sums = clean.mapInPandas(partial_sums, cells).groupBy("i", "j").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")]
+    )
+    grid = df.sparkSession.range(p * p).select(
+        (F.col("id") / p).cast("int").alias("i"), (F.col("id") % p).cast("int").alias("j")
+    )
+    n = F.coalesce(F.col("n"), F.lit(0.0))
+    mx, my = F.col("sx") / n, F.col("sy") / n
+    cov = F.col("sxy") / n - mx * my
+    # a variance within rounding of zero relative to the second moment is a constant column
+    vx = F.col("sxx") / n - mx * mx
+    vy = F.col("syy") / n - my * my
+    vx_pos = vx > F.col("sxx") / n * 1e-12
+    vy_pos = vy > F.col("syy") / n * 1e-12
+    r = F.when((n >= 2) & vx_pos & vy_pos, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
+    names = F.array(*[F.lit(c) for c in columns])
+    return grid.join(sums, ["i", "j"], "left").select(
+        F.element_at(names, F.col("i") + 1).alias("x"),
+        F.element_at(names, F.col("j") + 1).alias("y"),
+        n.cast("bigint").alias("n_pairs"),
+        r.alias("r"),
+    )
 
 
 def _bin_of(v, lo, width, bins):
