@@ -307,3 +307,32 @@ def validation_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return pear.unionByName(spear).select("method", "x", "y", "r")
 
+
+
+NOT_PREDICTORS = {"id", "time", "TARGET", "default_time", "payoff_time", "status_time", "sample", "end_time",
+                  "final_status", "split"}
+
+
+def candidate_predictors(rows: DataFrame) -> list[str]:
+    """Every numeric column of the feature matrix except keys, label and outcome columns."""
+    numeric = ("double", "float", "int", "bigint", "smallint", "tinyint")
+    return [c for c, t in rows.dtypes if c not in NOT_PREDICTORS and t in numeric]
+
+
+def supervised_binning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monotone supervised bins of every candidate predictor on train rows,
+    with WOE, IV and the 0.02 IV gate.
+
+    Writes the fitted bins as a table and applies them to the test rows (a
+    long (id, time, variable, bin_no, woe) table); returns the written bins."""
+    from pdforge.operators.binning import apply_bins, supervised_bins
+    from pdforge.plans.features import feature_matrix
+
+    rows = feature_matrix(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    variables = candidate_predictors(rows)
+    bins = write_table(supervised_bins(rows.filter(F.col("split") == "train"), variables), "supervised_bins")
+    write_table(
+        apply_bins(rows.filter(F.col("split") == "test"), bins, variables, ["id", "time"], "TARGET"),
+        "supervised_bins_test_woe",
+    )
+    return bins
