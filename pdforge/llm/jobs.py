@@ -8,7 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pdforge.llm.decontaminate import find_passages
+from pdforge.llm.graph_search import nearest_neighbours, usable_vectors
 from pdforge.llm.mixing import mixture_plan, with_copies
+from pdforge.llm.personal_data import FORMATS as PERSONAL_FORMATS
+from pdforge.llm.personal_data import find_personal_data
+from pdforge.llm.secret_scan import FORMATS as SECRET_FORMATS
+from pdforge.llm.secret_scan import scan_secrets
 from pdforge.llm.sharding import place_on_ring
 from pdforge.llm.simhash import near_duplicate_groups
 from pdforge.llm.token_files import read_documents, write_token_files
@@ -71,3 +77,44 @@ def ring_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFra
     return place_on_ring(docs, "doc_id", shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def _span_digest(found: DataFrame, spans: str, formats: list[str]) -> DataFrame:
+    """Counts per fixed format, a checksum of their spans, and all spans as text, in
+    the order of the array."""
+
+    def text(array: F.Column) -> F.Column:
+        parts = F.transform(array, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    fixed = F.filter(spans, lambda s: s["kind"].isin(formats))
+    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in formats]
+    return found.select(
+        "doc_id", *counts, F.sha2(text(fixed).cast("binary"), 256).alias("base_sha256"), text(F.col(spans)).alias("spans")
+    )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed formats and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _span_digest(find_personal_data(docs), "personal_data", PERSONAL_FORMATS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the known formats and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return _span_digest(scan_secrets(docs), "secrets", SECRET_FORMATS)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark passage found in a document; clean documents have no row."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_passages(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.inline("passages"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth id."""
+    vectors = usable_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    found = nearest_neighbours(vectors, vectors.where("id % 50 = 0"), k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
