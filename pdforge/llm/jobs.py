@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pdforge.llm.decontaminate import find_passages
 from pdforge.llm.graph_search import nearest_neighbours, usable_vectors
 from pdforge.llm.mixing import mixture_plan, with_copies
+from pdforge.llm.page_text import extract_main_text
 from pdforge.llm.personal_data import FORMATS as PERSONAL_FORMATS
 from pdforge.llm.personal_data import find_personal_data
 from pdforge.llm.secret_scan import FORMATS as SECRET_FORMATS
@@ -88,9 +89,10 @@ def _span_digest(found: DataFrame, spans: str, formats: list[str]) -> DataFrame:
         return F.array_join(parts, ",")
 
     fixed = F.filter(spans, lambda s: s["kind"].isin(formats))
-    counts = [F.size(F.filter(spans, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in formats]
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [F.size(kinds) - F.size(F.array_remove(kinds, k)) for k in formats]
     return found.select(
-        "doc_id", *counts, F.sha2(text(fixed).cast("binary"), 256).alias("base_sha256"), text(F.col(spans)).alias("spans")
+        "doc_id", *(n.cast("long").alias(f"n_{k}") for n, k in zip(counts, formats)), F.sha2(text(fixed).cast("binary"), 256).alias("base_sha256"), text(F.col(spans)).alias("spans")
     )
 
 
@@ -118,3 +120,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = usable_vectors(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
     found = nearest_neighbours(vectors, vectors.where("id % 50 = 0"), k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length in code points."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
