@@ -1,7 +1,7 @@
 """pdforge: credit-risk scorecard analytics on Spark.
 
-The library turns a monthly loan performance feed into a probability-of-default
-scorecard and validates scored files.  Every job takes Spark DataFrames (or a
+It labels loan-months with their later outcome, builds and screens predictors,
+fits scoring models and checks their predictions.  Every job takes Spark DataFrames (or a
 folder of parquet tables) and returns DataFrames; the heavy work runs on the
 executors as joins, aggregations, windows and shuffles.
 
@@ -15,8 +15,6 @@ Sub-packages:
                   discrimination and stability metrics, WOE binning,
                   collinearity, segmentation, logistic models and selection.
 * ``plans``     - the named jobs, each a function of ``(spark, data_dir)``.
-* ``streaming`` - Structured Streaming versions of the label, score, stability
-                  and tape ingestion jobs.
 """
 
 __version__ = "0.1.0"

@@ -131,15 +131,25 @@ def top_rows(df: DataFrame, group_col: str, score_col: str, tie_col: str, k: int
     return top_k(df, [group_col], [F.col(score_col).desc(), F.col(tie_col).asc()], k, salt_cols=[tie_col])
 
 
-def approx_auc(df: DataFrame, group_cols: list[str], score_col: str, label_col: str, grid: int = 1 << 20) -> DataFrame:
-    """One-pass approximate AUC for scores in [0, 1].
+def approx_auc(df: DataFrame, group_cols: list[str], score_col: str, label_col: str, cells: int = 2_000) -> DataFrame:
+    """Approximate AUC in two passes, whatever the scale of the scores.
 
-    Scores are floored onto a fixed grid of ``grid`` cells, so the partial
-    aggregation leaves at most ``grid`` rows per group whatever the data size;
-    pairs inside one cell count as ties, an error of at most half the share of
-    positive-negative pairs sharing a cell.
+    Cells are cut at ``cells`` quantiles of the events' scores, and each cut value
+    has a cell of its own.  Pairs inside one cell count as ties, so the error is at
+    most half the share of events between two cuts, about 1 / (2 cells).  At most
+    2 ``cells`` + 1 rows per group leave the partial aggregation.
     """
-    cell = F.least(F.greatest(F.floor(F.col(score_col) * grid), F.lit(0)), F.lit(grid)).cast("bigint")
-    binned = df.withColumn("_cell", cell)
-    a = auc(binned, group_cols, "_cell", label_col)
+    shares = [k / cells for k in range(cells + 1)]
+    event_score = F.when(F.col(label_col) == 1, F.col(score_col).cast("double"))
+    cuts = F.array_sort(F.array_distinct(F.percentile_approx(event_score, shares, 50 * cells)))
+    # Two short scans find a score among the cuts: first among every ``stride``-th, then between.
+    stride = max(1, int(cells**0.5))
+    found = df.groupBy(*group_cols).agg(F.coalesce(cuts, F.array().cast("array<double>")).alias("_cuts"))
+    found = found.withColumn("_coarse", F.filter("_cuts", lambda _, k: k % stride == 0))
+    score = F.col(score_col).cast("double")
+    placed = df.join(found, group_cols).withColumn("_skip", F.greatest(F.size(F.filter("_coarse", lambda c: c < score)) - 1, F.lit(0)) * stride)
+    below = F.col("_skip") + F.size(F.filter(F.slice("_cuts", F.col("_skip") + 1, F.lit(stride)), lambda c: c < score))
+    cell = 2 * F.col("_below") + F.coalesce((F.get("_cuts", F.col("_below")) == score).cast("int"), F.lit(0))
+    binned = placed.withColumn("_below", below).withColumn("_cell", cell.cast("bigint"))
+    a = auc(binned.drop("_cuts", "_coarse", "_skip", "_below"), group_cols, "_cell", label_col)
     return a.select(*group_cols, "n", "n_events", F.col("auc").alias("auc_approx"), F.col("gini").alias("gini_approx"))

@@ -179,6 +179,18 @@ def _direction(g, h, b, pen, l1, l2):
     return x - b
 
 
+def _is_separated(hessian: np.ndarray | None, first: np.ndarray | None) -> bool:
+    """True if the likelihood has gone flat in some direction where it was curved at
+    the start: the data are separated there, and no finite estimate exists."""
+    if hessian is None or first is None:
+        return False
+    scale = np.sqrt(np.maximum(np.diag(first), 1e-300))
+    values, vectors = np.linalg.eigh(first / np.outer(scale, scale))
+    curved = vectors[:, values > 1e-10] / np.sqrt(values[values > 1e-10])
+    now = curved.T @ (hessian / np.outer(scale, scale)) @ curved
+    return bool(np.linalg.eigvalsh(now).min(initial=1.0) < 1e-8)
+
+
 def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col: str | None = None,
              max_iter: int = 100, tol: float = 1e-12, start: dict | None = None) -> list[Fit]:
     """Fit every spec on the compressed ``table`` (feature columns, _n, _y and
@@ -216,12 +228,16 @@ def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col:
             accept = st["obj"] is None or obj <= st["obj"] + 1e-12 * max(1.0, abs(st["obj"]))
             if accept:
                 prev = st["obj"]
+                st.setdefault("h_first", h)
                 moved = st["trial"] - st["beta"]
                 st.update(beta=st["trial"].copy(), obj=obj, g=g, h=h, loss=loss, rows=rows)
                 if prev is not None and abs(prev - obj) <= tol * max(1.0, abs(obj)) and \
                         float(np.abs(moved).max(initial=0.0)) <= 1e-7 * (1.0 + float(np.abs(st["beta"]).max())):
                     st.update(done=True, ok=True)
                     continue
+                if not s.l1 and not s.l2 and _is_separated(h, st["h_first"]):
+                    st.update(done=True, ok=False)
+                    continue
                 d = _direction(g, h, st["beta"], st["pen"], s.l1, s.l2)
                 if float(np.abs(d).max(initial=0.0)) <= 1e-12 * (1.0 + float(np.abs(st["beta"]).max())):
                     st.update(done=True, ok=True)
@@ -230,7 +246,9 @@ def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col:
             else:
                 st["step"] *= 0.5
                 if st["step"] < 1e-6:
-                    st.update(done=True, ok=True)
+                    # No better point along the step: an optimum only if the full step was negligible.
+                    small = float(np.abs(st["d"]).max(initial=0.0)) <= 1e-6 * (1.0 + float(np.abs(st["beta"]).max()))
+                    st.update(done=True, ok=small)
                     continue
                 st["trial"] = st["beta"] + st["step"] * st["d"]
             if st["it"] >= max_iter:
@@ -240,7 +258,7 @@ def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col:
         s = st["spec"]
         names = [CONST] + list(s.terms)
         beta = {n: float(v) for n, v in zip(names, st["beta"])}
-        separated = float(np.abs(st["beta"]).max(initial=0.0)) > 1e4
+        separated = not s.l1 and not s.l2 and _is_separated(st["h"], st["h_first"])
         fits.append(Fit(s, beta, st["h"], st["loss"], st["obj"], st["ok"] and not separated, st["it"], st["rows"]))
     return fits
 

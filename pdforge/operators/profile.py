@@ -139,9 +139,10 @@ def approx_quantiles(df: DataFrame, columns: list[str], probs: list[float], accu
         for i, c in enumerate(columns)
     ]
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
+    nothing = F.transform(probs_arr, lambda p: F.lit(None).cast("double"))  # for a column without values
     return (
         wide.select(F.explode(F.array(*entries)).alias("s"))
-        .select("s.column_name", "s.n", F.arrays_zip(probs_arr.alias("p"), F.col("s.qs").alias("value")).alias("z"))
+        .select("s.column_name", "s.n", F.arrays_zip(probs_arr.alias("p"), F.coalesce("s.qs", nothing).alias("value")).alias("z"))
         .select("column_name", "n", F.explode_outer("z").alias("pv"))
         .select("column_name", F.col("pv.p").alias("p"), "n", F.col("pv.value").alias("value"))
     )
@@ -189,14 +190,14 @@ def pearson_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
         (F.col("id") / p).cast("int").alias("i"), (F.col("id") % p).cast("int").alias("j")
     )
     n = F.coalesce(F.col("n"), F.lit(0.0))
-    mx, my = F.col("sx") / n, F.col("sy") / n
-    cov = F.col("sxy") / n - mx * my
+    mx, my = F.try_divide("sx", n), F.try_divide("sy", n)
+    cov = F.try_divide("sxy", n) - mx * my
     # a variance within rounding of zero relative to the second moment is a constant column
-    vx = F.col("sxx") / n - mx * mx
-    vy = F.col("syy") / n - my * my
-    vx_pos = vx > F.col("sxx") / n * 1e-12
-    vy_pos = vy > F.col("syy") / n * 1e-12
-    r = F.when((n >= 2) & vx_pos & vy_pos, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cov / F.sqrt(vx * vy))))
+    vx = F.try_divide("sxx", n) - mx * mx
+    vy = F.try_divide("syy", n) - my * my
+    vx_pos = vx > F.try_divide("sxx", n) * 1e-12
+    vy_pos = vy > F.try_divide("syy", n) * 1e-12
+    r = F.when((n >= 2) & vx_pos & vy_pos, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(cov, F.sqrt(vx * vy)))))
     names = F.array(*[F.lit(c) for c in columns])
     return grid.join(sums, ["i", "j"], "left").select(
         F.element_at(names, F.col("i") + 1).alias("x"),

@@ -48,8 +48,12 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_quantiles(spark: SparkSession, data_dir: str, shares: list[float] | None = None) -> DataFrame:
     """Exact interpolated quantiles of every numeric column (default shares 0.25, 0.5)."""
     raw = read_loan_months(spark, data_dir)
-    q = P.quantile_table(raw, numeric_columns(raw), shares or [0.25, 0.5])
-    return q.select("column_name", "p", "value")
+    names, shares = numeric_columns(raw), shares or [0.25, 0.5]
+    found = P.quantile_table(raw, names, shares).select("column_name", "p", "value")
+    # A column without values has null quantiles, not none.
+    wanted = spark.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("column_name"))
+    wanted = wanted.select("column_name", F.explode(F.array(*[F.lit(float(p)) for p in shares])).alias("p"))
+    return wanted.join(found, ["column_name", "p"], "left")
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

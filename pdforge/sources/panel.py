@@ -48,18 +48,17 @@ def current_panel(raw: DataFrame, cluster_by_id: bool = True) -> DataFrame:
     """One row per (id, time): the report with the greatest ``reported_at``.
 
     Exact repeats collapse to one row; NaN becomes null in double columns.
+    Every column is picked on its own, so columns that a job doesn't use are
+    neither scanned nor shuffled.  The vintage never changes within a loan and is
+    a grouping column, so filters on id, time or orig_time reach the scan.
     With ``cluster_by_id`` the feed is hash-partitioned on ``id`` once, so the
     de-duplication and every later per-loan window share that single shuffle
     (a loan has at most one row per period, so no id group can grow large).
     """
-    cols = [c for c in raw.columns]
+    keys = [c for c in ("id", "time", "orig_time") if c in raw.columns]
     src = raw.repartition("id") if cluster_by_id else raw
-    latest = (
-        src.groupBy("id", "time")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("reported_at")).alias("_r"))
-        .select("_r.*")
-    )
-    return nans_to_nulls(latest)
+    picked = [F.max_by(c, "reported_at").alias(c) for c in raw.columns if c not in keys]
+    return nans_to_nulls(src.groupBy(*keys).agg(*picked).select(*raw.columns))
 
 
 def load_current_panel(spark: SparkSession, data_dir: str) -> DataFrame:

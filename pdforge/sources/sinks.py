@@ -32,4 +32,5 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return spark.read.parquet(target).select(*df.columns)
+    # The schema is known, also where no row and so no file was written.
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
