@@ -20,6 +20,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +36,10 @@ from pdforge.sources.sinks import write_table
 # Sequences per record batch.
 BATCH = 256
 # Words whose ids a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 _UNEVEN = re.compile(r" (?=\s|\Z)")
 _BREAK = re.compile(r" (?=\S)")
+_ONE_LINE_END = re.compile(r"\S+\n\S+")
 
 
 class WordEncoder(dict):
@@ -51,17 +53,28 @@ class WordEncoder(dict):
     def __init__(self, tokenizer: Tokenizer, dtype: str):
         super().__init__()
         self.tokenizer, self.dtype = tokenizer, dtype
+        self.inner: dict[str, bytes] = {}  # ids of words and marks that no space leads
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
+    def inner_ids(self, word: str) -> bytes:
+        if word not in self.inner:
+            if len(self.inner) >= REMEMBERED // 10:
+                self.inner.clear()
+            self.inner[word] = self.ids(word)
+        return self.inner[word]
+
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        if word[-1:] in (".", ",") and word[:-1].isalpha():  # a mark after letters is a word of its own
-            found = self[word[:-1]] + self.ids(word[-1])
+        if _ONE_LINE_END.fullmatch(word):  # a line end between words is a token run of its own
+            line, _, rest = word.partition("\n")
+            return self[line] + self.inner_ids("\n") + self.inner_ids(rest)
+        if word[-1:] in (".", ",") and word[:-1].isalpha():  # as is a mark after letters
+            found = self[word[:-1]] + self.inner_ids(word[-1])
         else:
             found = self.ids(" " + word)
+        if len(self) >= REMEMBERED:
+            self.clear()
         if len(word) < 100:
             self[word] = found
         return found
@@ -72,6 +85,13 @@ class WordEncoder(dict):
         return (self.ids(first) if first else b"") + b"".join([self[w] for w in words])
 
 
+@lru_cache(maxsize=2)
+def task_encoder(tokenizer_path: str) -> WordEncoder:
+    """The encoder of this Python process, so that later tasks know the words of earlier ones."""
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    return WordEncoder(tokenizer, "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+
+
 def _schema(length: int, dtype: str) -> pa.Schema:
     return pa.schema({
         "tokens": pa.list_(pa.from_numpy_dtype(np.dtype(dtype)), length),
@@ -148,15 +168,14 @@ def write_token_files(
         writer = None
         for batch in batches:
             if writer is None:
-                tokenizer = Tokenizer.from_file(tokenizer_path)
-                dtype = "<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-                encoder, end = WordEncoder(tokenizer, dtype), np.array([end_id], dtype).tobytes()
+                encoder = task_encoder(tokenizer_path)
+                end = np.array([end_id], encoder.dtype).tobytes()
                 part = TaskContext.get().partitionId()
                 system, root = fs.FileSystem.from_uri(folder)
                 system.create_dir(root, recursive=True)
                 name = f"tokens-{part:06d}-{uuid.uuid4().hex}.arrow"
                 sink = system.open_output_stream(f"{root}/{name}")
-                writer = SequenceWriter(sink, sequence_length, dtype)
+                writer = SequenceWriter(sink, sequence_length, encoder.dtype)
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 writer.add(doc_id, encoder.encode(text.as_py() or "") + end)
         if writer is not None:
