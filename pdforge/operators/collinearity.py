@@ -17,6 +17,8 @@ VIF_LIMIT = 10.0
 
 def gram(df: DataFrame, columns: list[str]) -> np.ndarray:
     k = len(columns)
+    if not k:
+        return np.zeros((0, 0))
     aggs = [F.sum(F.col(columns[i]) * F.col(columns[j])).alias(f"g_{i}_{j}") for i in range(k) for j in range(i, k)]
     row = df.agg(*aggs).first()
     g = np.zeros((k, k))

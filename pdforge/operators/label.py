@@ -53,6 +53,11 @@ def target_expr(horizon: int = HORIZON, default_status: int = DEFAULT_STATUS):
     )
 
 
+def with_outcome(rows: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Rows with final_status, end_time and TARGET; censored rows are dropped."""
+    return with_loan_end(rows).withColumn("TARGET", target_expr(horizon)).filter(F.col("TARGET").isNotNull())
+
+
 def labelled_panel(
     panel: DataFrame,
     horizon: int = HORIZON,
@@ -64,12 +69,8 @@ def labelled_panel(
     Censored rows are dropped.  All panel columns are kept so later steps need
     no join back to the panel.
     """
-    rows = with_loan_end(cohort(panel, (train_vintage, test_vintage)))
-    return (
-        rows.withColumn("TARGET", target_expr(horizon))
-        .filter(F.col("TARGET").isNotNull())
-        .withColumn("split", F.when(F.col("orig_time") == train_vintage, "train").otherwise("test"))
-    )
+    rows = with_outcome(cohort(panel, (train_vintage, test_vintage)), horizon)
+    return rows.withColumn("split", F.when(F.col("orig_time") == train_vintage, "train").otherwise("test"))
 
 
 def label_12m(panel: DataFrame, horizon: int = HORIZON) -> DataFrame:

@@ -37,13 +37,18 @@ Z_95 = 1.959964
 @dataclass
 class Spec:
     """One model: its predictor terms (the intercept is implicit), penalties and
-    the fold it leaves out (``None``: trains on every row)."""
+    the fold it leaves out (``None``: trains on every row).  With ``earlier_only``
+    it trains on the folds before that one, and not on those after it."""
 
     name: object
     terms: list[str]
     l1: float = 0.0
     l2: float = 0.0
     holdout: int | None = None
+    earlier_only: bool = False
+
+    def trains_on(self, part: int) -> bool:
+        return part < self.holdout if self.earlier_only else part != self.holdout
 
 
 @dataclass
@@ -85,12 +90,12 @@ def linear_predictor(features: list[str], beta: dict[str, float]) -> Column:
     return eta
 
 
-def _expanded(table: DataFrame, features: list[str], models: list[tuple[int, int | None, np.ndarray]], part_col: str | None,
+def _expanded(table: DataFrame, features: list[str], models: list[tuple[int, Spec, np.ndarray]], part_col: str | None,
               parts: list[int], train: bool) -> DataFrame:
     """Each row paired with the models that use it.
 
-    ``train``: a model uses the rows of every part except its hold-out;
-    otherwise it uses exactly the rows of its hold-out part.
+    ``train``: a model uses the rows of the parts it trains on; otherwise it uses
+    exactly the rows of its hold-out part.
 
     With a part column the coefficients travel as a small table of
     (part, model, b0..bk) rows, at most models x parts long whatever the data
@@ -107,8 +112,8 @@ def _expanded(table: DataFrame, features: list[str], models: list[tuple[int, int
     else:
         rows = []
         for p in parts:
-            for m, h, vec in models:
-                if (h != p) if train else (h == p):
+            for m, spec, vec in models:
+                if spec.trains_on(p) if train else spec.holdout == p:
                     rows.append((p, m, *[float(v) for v in vec]))
         if not rows:
             return None
@@ -216,7 +221,7 @@ def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col:
         for st in active:
             full = np.zeros(k)
             full[st["terms"]] = st["trial"]
-            models.append((st["m"], st["spec"].holdout, full))
+            models.append((st["m"], st["spec"], full))
         stats = _evaluate(table, features, models, part_col, parts)
         for st in active:
             s = st["spec"]
@@ -263,6 +268,13 @@ def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col:
     return fits
 
 
+def has_unique_maximum(fit: Fit) -> bool:
+    """True if the fit converged and its likelihood is curved in every direction, so no
+    term is a combination of the others."""
+    scale = np.sqrt(np.maximum(np.diag(fit.hessian), 1e-300))
+    return fit.converged and bool(np.linalg.eigvalsh(fit.hessian / np.outer(scale, scale)).min() > 1e-10)
+
+
 def classical_covariance(fit: Fit) -> np.ndarray:
     return np.linalg.pinv(fit.hessian)
 
@@ -337,6 +349,6 @@ def held_out_scores(table: DataFrame, features: list[str], fits: list[Fit], part
         full = np.zeros(len(features) + 1)
         for t, v in fit.beta.items():
             full[0 if t == CONST else index[t]] = v
-        models.append((m, fit.spec.holdout, full))
+        models.append((m, fit.spec, full))
     src = _expanded(table, features, models, part_col, parts, train=False)
     return src.groupBy("_m", "_eta").agg(F.sum("_y").alias("pos"), F.sum(F.col("_n") - F.col("_y")).alias("neg"))

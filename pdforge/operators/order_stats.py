@@ -4,9 +4,8 @@ A window without ``partitionBy`` (or one whose group holds a large share of
 the rows) sends everything to one task.  The operators here instead
 
 1. aggregate to one row per (group, value) with counts,
-2. split each group's value range into buckets at approximate quantiles (a
-   bounded-memory sketch; the buckets only balance the load, they never change
-   the result),
+2. range-partition groups larger than one task by value (the ranges only balance
+   the load, they never change the result),
 3. total every bucket, cumulate the small bucket table, and
 4. finish with a window inside each (group, bucket).
 
@@ -22,12 +21,12 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pdforge.sources.sinks import write_table
+
 # Largest number of distinct values one bucket should hold.
 BUCKET_ROWS = 2_000_000
-MAX_BUCKETS = 4096
 # Largest lookup table joined by broadcast.
 BROADCAST_ROWS = 200_000
-SKETCH_ACCURACY = 10_000
 
 
 def broadcast_if_small(df: DataFrame, n_rows: int, limit: int = BROADCAST_ROWS) -> DataFrame:
@@ -58,34 +57,23 @@ def prefix_sums(
     src, groups = _group_key(df, group_cols)
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     sizes = src.groupBy(*groups).count()
-    stats = sizes.agg(F.max("count").alias("m"), F.count(F.lit(1)).alias("g")).first()
-    max_rows, n_groups = (stats["m"] or 0), (stats["g"] or 0)
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(max_rows / bucket_rows)))
-
-    if n_buckets == 1:
+    stats = sizes.agg(F.max("count").alias("m"), F.count(F.lit(1)).alias("g"), F.sum("count").alias("n")).first()
+    if (stats["m"] or 0) <= bucket_rows:
         w = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         out = src.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_before") for c in sum_cols])
         return out.drop("_all") if not group_cols else out
 
-    src = src.persist(StorageLevel.MEMORY_AND_DISK)
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    edges = src.groupBy(*groups).agg(
-        F.percentile_approx(order_col, probs, SKETCH_ACCURACY).alias("_edges")
-    )
-    v = F.col(order_col)
-    if descending:
-        bucket = F.size(F.filter("_edges", lambda e: e > v))
-    else:
-        bucket = F.size(F.filter("_edges", lambda e: e < v))
-    with_bucket = (
-        src.join(broadcast_if_small(edges, n_groups), groups).withColumn("_bucket", bucket).drop("_edges")
-    )
-    totals = with_bucket.groupBy(*groups, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    # Written once, so that every later read sees the same buckets.
+    n_buckets = math.ceil(stats["n"] / bucket_rows)
+    ranged = src.repartitionByRange(n_buckets, *groups, order).withColumn("_bucket", F.spark_partition_id())
+    ranged = write_table(ranged, "ordered_rows")
+    totals = ranged.groupBy(*groups, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     wb = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *groups, "_bucket", *[F.coalesce(F.sum(f"_t_{c}").over(wb), F.lit(0)).alias(f"_o_{c}") for c in sum_cols]
     )
-    joined = with_bucket.join(broadcast_if_small(offsets, n_groups * n_buckets), groups + ["_bucket"])
+    # A bucket border splits at most one group.
+    joined = ranged.join(broadcast_if_small(offsets, stats["g"] + n_buckets), groups + ["_bucket"])
     w = Window.partitionBy(*groups, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     out = joined.select(
         *[F.col(c) for c in src.columns],
@@ -165,16 +153,14 @@ def top_k(
     order), with their 1-based rank.
 
     Large groups are reduced in rounds: rows are salted into sub-groups of
-    about ``group_rows``, each keeps its own top k, and the survivors (at most
+    about ``group_rows`` (2 ``k`` at least), each keeps its own top k, and the survivors (at most
     k per sub-group) go to the next round.  The true top k always survives.
     """
     src, groups = _group_key(df, group_cols)
     salt_src = [F.col(c) for c in (salt_cols or src.columns)]
     current = src
-    for _ in range(16):
-        stats = current.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-        if stats <= max(group_rows, 2 * k):
-            break
+    group_rows = max(group_rows, 2 * k)
+    while (stats := current.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0) > group_rows:
         n_salts = math.ceil(stats / group_rows)
         salted = current.withColumn("_salt", F.pmod(F.xxhash64(*salt_src), F.lit(n_salts)))
         w = Window.partitionBy(*groups, "_salt").orderBy(*order)

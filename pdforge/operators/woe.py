@@ -52,11 +52,12 @@ def variables_in_order(bins: DataFrame, scorecard: str) -> list[str]:
     return [r["variable"] for r in rows]
 
 
-def bin_no_expr(x: Column, bins: list[Bin]) -> Column:
-    """The bin number of x; missing x goes to the missing bin (null if none)."""
+def _per_bin(x: Column, bins: list[Bin], result, no_missing_bin) -> Column:
+    """``result(bin)`` of the bin that holds x; null where none does.
+    Where bins overlap, the first one holds it."""
     v = nan_as_null(x.cast("double"))
     missing = [b for b in bins if b.missing]
-    expr = F.when(v.isNull(), F.lit(missing[0].bin_no if missing else None))
+    expr = F.when(v.isNull(), F.lit(result(missing[0]) if missing else no_missing_bin))
     for b in bins:
         if b.missing:
             continue
@@ -65,17 +66,18 @@ def bin_no_expr(x: Column, bins: list[Bin]) -> Column:
             cond = cond & (v >= F.lit(b.lower))
         if b.upper is not None:
             cond = cond & (v < F.lit(b.upper))
-        expr = expr.when(cond, F.lit(b.bin_no))
-    return expr.cast("int")
+        expr = expr.when(cond, F.lit(result(b)))
+    return expr
+
+
+def bin_no_expr(x: Column, bins: list[Bin]) -> Column:
+    """The bin number of x; missing x goes to the missing bin (null if none)."""
+    return _per_bin(x, bins, lambda b: b.bin_no, None).cast("int")
 
 
 def woe_expr(x: Column, bins: list[Bin]) -> Column:
-    """The WOE of x's bin; 0.0 for a missing x without a missing bin."""
-    b_no = bin_no_expr(x, bins)
-    expr = None
-    for b in bins:
-        expr = (F.when(b_no == b.bin_no, F.lit(b.woe)) if expr is None else expr.when(b_no == b.bin_no, F.lit(b.woe)))
-    return expr.otherwise(F.lit(0.0)) if expr is not None else F.lit(0.0)
+    """The WOE of x's bin; 0.0 for an x without a bin."""
+    return F.coalesce(_per_bin(x, bins, lambda b: b.woe, 0.0), F.lit(0.0))
 
 
 def woe_transform(rows: DataFrame, card: dict[str, list[Bin]], variables: list[str], keep: list[str]) -> DataFrame:

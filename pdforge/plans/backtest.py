@@ -10,6 +10,7 @@ from pdforge.operators import discrimination as D
 from pdforge.operators.calibration import calibration_table as _calibration
 from pdforge.operators.stability import psi
 from pdforge.sources.backtest import outcome_records, read_backtest, scored_records
+from pdforge.sources.sinks import write_table
 
 EPS = 1e-15
 TOP_K = 1000
@@ -116,9 +117,13 @@ def score_stability_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per model: Gini, loan-level Gini, pseudo R2 and confusion metrics
-    at the Youden threshold."""
-    recs = _records(spark, data_dir)
+    """One row per back-tested model with the measures of :func:`benchmark`."""
+    return benchmark(write_table(_records(spark, data_dir), "backtest_records"))
+
+
+def benchmark(recs: DataFrame) -> DataFrame:
+    """One row per model: Gini, loan-level Gini, pseudo R2 and confusion metrics at the
+    Youden threshold.  ``recs`` (model_name, id, pd, outcome) is read several times."""
     models = recs.select("model_name").distinct()
     g = D.auc(recs, ["model_name"], "pd", "outcome").select("model_name", "gini")
     gl = D.auc(_loan_level(recs), ["model_name"], "p", "y").select("model_name", F.col("gini").alias("gini_by_id"))

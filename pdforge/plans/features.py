@@ -12,6 +12,7 @@ from pdforge.operators.segments import cluster_integrity, cluster_profile as _cl
 from pdforge.operators.stability import psi_bins
 from pdforge.functions.columns import is_missing
 from pdforge.sources.panel import VALUE_COLUMNS, current_panel, read_loan_months
+from pdforge.sources.sinks import write_table
 
 IMPUTED_COLUMNS = ["id", "time", "orig_time", "split", "TARGET", *VALUE_COLUMNS, "sample"]
 
@@ -61,23 +62,35 @@ def standardize_origination(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.standardize(FE.origination_features(imputed(spark, data_dir)))
 
 
-def kmeans_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
-    z = FE.standardize(FE.origination_features(imputed(spark, data_dir))).persist()
-    assigned, _, _ = _kmeans(z, [f"z_{c}" for c in FE.ORIGINATION_COLUMNS])
-    return assigned
+def imputed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The imputed rows as a written table, for jobs that read them more than once."""
+    rows = labelled(spark, data_dir)
+    out = write_table(FE.median_impute(rows, FE.train_medians(rows)).select(*IMPUTED_COLUMNS), "imputed_rows")
+    rows.unpersist()
+    return out
 
 
-def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four k-means segments of train loans; test loans get the nearest centre.
+def segments(origination: DataFrame) -> DataFrame:
+    """Cluster of every loan from its standardised origination attributes, written once.
 
-    Checks that every loan has exactly one non-null cluster before returning."""
-    assigned = kmeans_assignments(spark, data_dir).persist()
+    Checks that every loan has exactly one non-null cluster."""
+    assigned = write_table(_kmeans(origination, [f"z_{c}" for c in FE.ORIGINATION_COLUMNS])[0], "loan_clusters")
     bad = cluster_integrity(assigned).agg(F.sum("ids_in_several_clusters"), F.sum("null_clusters")).first()
     if (bad[0] or 0) or (bad[1] or 0):
         raise ValueError(f"cluster assignment broken: {bad}")
     return assigned
 
 
+def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four k-means segments of train loans; test loans get the nearest centre.
+
+    Also writes the imputed panel rows with their loan's cluster."""
+    rows = imputed_table(spark, data_dir)
+    assigned = segments(FE.standardize(FE.origination_features(rows)))
+    write_table(with_clusters(rows, assigned), "segmented_rows")
+    return assigned
+
+
 def with_clusters(rows: DataFrame, assigned: DataFrame) -> DataFrame:
     """Joins cluster_id back to labelled panel rows (a loan-level table; broadcast
     only when its size allows)."""
@@ -90,20 +103,22 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cluster_profile(rows, kmeans_segments(spark, data_dir))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str, clusters: bool = True) -> DataFrame:
+def _features(rows: DataFrame, assigned: DataFrame) -> DataFrame:
+    return with_clusters(FE.rolling(FE.diffs(FE.lags(FE.ratio_interactions(rows)))), assigned)
+
+
+def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputed rows with ratios, interactions, squares, lags, differences,
-    rolling statistics and (optionally) the loan's cluster."""
-    base = FE.rolling(FE.diffs(FE.lags(FE.ratio_interactions(imputed(spark, data_dir)))))
-    if clusters:
-        base = with_clusters(base, kmeans_segments(spark, data_dir))
-    return base
+    rolling statistics and the loan's cluster."""
+    rows = imputed_table(spark, data_dir)
+    return _features(rows, segments(FE.standardize(FE.origination_features(rows))))
 
 
 def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling matrix with loan-level origination features attached."""
-    m = feature_matrix(spark, data_dir)
-    orig = FE.standardize(FE.origination_features(imputed(spark, data_dir)))
-    return m.join(orig.drop("split"), "id", "left")
+    rows = imputed_table(spark, data_dir)
+    origination = write_table(FE.standardize(FE.origination_features(rows)), "origination_features")
+    return _features(rows, segments(origination)).join(origination.drop("split"), "id", "left")
 
 
 def validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:

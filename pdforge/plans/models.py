@@ -6,26 +6,34 @@ from __future__ import annotations
 
 from functools import cached_property
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pdforge.functions.columns import sigmoid
 from pdforge.operators import collinearity as VIF
 from pdforge.operators import selection as SEL
 from pdforge.operators import woe as W
+from pdforge.operators.binning import as_card, supervised_bins
 from pdforge.operators.discrimination import auc_of_score_counts
+from pdforge.operators.features import DIFF_SOURCES as DIFF_COLUMNS
+from pdforge.operators.features import LAG_COLUMNS, ROLL_COLUMNS
 from pdforge.operators.folds import group_kfold
 from pdforge.operators.logit import (
     CONST, Spec, binomial_table, classical_covariance, cluster_meat, cluster_robust_covariance, coefficient_rows,
-    fit_many, linear_predictor,
+    fit_many, has_unique_maximum, linear_predictor,
 )
 from pdforge.operators.stability import binned_stability
-from pdforge.plans.features import labelled, validation_sample
-from pdforge.sources.panel import current_panel, read_loan_months, read_table
+from pdforge.plans.backtest import benchmark
+from pdforge.plans.features import feature_matrix, labelled, validation_sample
+from pdforge.sources.panel import VALUE_COLUMNS, current_panel, read_loan_months, read_table
 from pdforge.sources.sinks import write_table
 
 SCORECARD = "retail_pd_v1"
 KEYS = ["id", "time", "split", "TARGET"]
+# Record ids are id * PERIODS + time: unlike a hash, they never clash.
+PERIODS = 100_000
 
 
 class ScorecardInputs:
@@ -57,6 +65,8 @@ class ScorecardInputs:
 
     @cached_property
     def zero_variance(self) -> list[tuple[str, float | None, bool]]:
+        if not self.woe_cols:
+            return []
         row = self.train.agg(*[F.stddev_samp(c).alias(c) for c in self.woe_cols]).first()
         return [(c, row[c], bool(row[c] is not None and row[c] > 0)) for c in self.woe_cols]
 
@@ -190,7 +200,7 @@ def test_vintage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = s.full_fit()
     scores = _score_rows(s.test, s.kept, fit)
     layout = scores.select(
-        F.xxhash64("id", "time").alias("obs_id"), F.lit("logit_full").alias("model_name"), "id", "time", "pd",
+        (F.col("id") * PERIODS + F.col("time")).alias("obs_id"), F.lit("logit_full").alias("model_name"), "id", "time", "pd",
         F.col("TARGET").alias("outcome"),
     )
     write_table(layout, "test_vintage_scores")
@@ -319,20 +329,86 @@ def candidate_predictors(rows: DataFrame) -> list[str]:
     return [c for c, t in rows.dtypes if c not in NOT_PREDICTORS and t in numeric]
 
 
+class SupervisedInputs(ScorecardInputs):
+    """The same screens on bins fitted to the feature matrix by this job, for the
+    given predictors or all."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, predictors: list[str] | None = None):
+        self.spark, self.data_dir = spark, data_dir
+        self.candidates = [c for c in candidate_predictors(self.rows) if predictors is None or c in predictors]
+        train = self.rows.filter(F.col("split") == "train")
+        self.bins = write_table(supervised_bins(train, self.candidates), "supervised_bins")
+        self.card = as_card(self.bins.filter("selected"), missing_woe=0.0)
+        self.variables = [c for c in self.candidates if c in self.card]
+        self.woe_cols = [f"woe_{v}" for v in self.variables]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return write_table(feature_matrix(self.spark, self.data_dir), "feature_matrix")
+
+
 def supervised_binning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monotone supervised bins of every candidate predictor on train rows,
     with WOE, IV and the 0.02 IV gate.
 
-    Writes the fitted bins as a table and applies them to the test rows (a
-    long (id, time, variable, bin_no, woe) table); returns the written bins."""
-    from pdforge.operators.binning import apply_bins, supervised_bins
-    from pdforge.plans.features import feature_matrix
-
-    rows = feature_matrix(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    variables = candidate_predictors(rows)
-    bins = write_table(supervised_bins(rows.filter(F.col("split") == "train"), variables), "supervised_bins")
-    write_table(
-        apply_bins(rows.filter(F.col("split") == "test"), bins, variables, ["id", "time"], "TARGET"),
-        "supervised_bins_test_woe",
+    Writes the fitted bins as a table and the test rows with the WOE of every
+    predictor; returns the written bins."""
+    s = SupervisedInputs(spark, data_dir)
+    test = s.rows.filter(F.col("split") == "test")
+    write_table(W.woe_transform(test, as_card(s.bins), s.candidates, ["id", "time", "TARGET"]), "supervised_bins_test_woe")
+    return s.bins
+
+
+def predictor_set_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What origination attributes, later developments and the loan's cluster each
+    predict alone: one logit per set on its selected, non-collinear bins, judged on the
+    test vintage.  Measures are null where a set has no unique finite fit."""
+    s = SupervisedInputs(spark, data_dir)
+    at_origination = [c for c in VALUE_COLUMNS if "_orig_" in c]
+    later = [c for c in VALUE_COLUMNS if c not in at_origination] + LAG_COLUMNS + DIFF_COLUMNS + ROLL_COLUMNS
+    specs = []
+    for name, members in (("origination", at_origination), ("dynamic", later), ("cluster", ["cluster_id"])):
+        at = [k for k, c in enumerate(s.screened) if c.removeprefix("woe_") in members]
+        screens = VIF.eliminate(s.gram[np.ix_(at, at)], [s.screened[k] for k in at])
+        specs.append(Spec(name, [r[0] for r in screens if r[1] is None]))
+    terms = [c for spec in specs for c in spec.terms]
+    fits = [f for f in fit_many(binomial_table(s.train, terms, "TARGET").persist(), terms, specs) if has_unique_maximum(f)]
+    sets = _frame(spark, [(f.name, len(f.terms)) for f in specs], "model_name string, n_terms int")
+    scored = s.test.select("id", F.col("TARGET").alias("outcome"), F.inline(F.array(*[
+        F.struct(F.lit(f.spec.name).alias("model_name"), sigmoid(linear_predictor(f.spec.terms, f.beta)).alias("pd")) for f in fits
+    ]))) if fits else _frame(spark, [], "id bigint, outcome int, model_name string, pd double")
+    return sets.join(benchmark(write_table(scored, "predictor_set_scores")), "model_name", "left")
+
+
+def supervised_logit_fit(spark: SparkSession, data_dir: str, predictors: list[str] | None = None) -> DataFrame:
+    """A scorecard on the job's own bins: one row per term and bin with its counts,
+    fitted events and WOE, and the term's coefficient with loan-clustered errors.
+
+    Writes the WOE matrices of train and test rows and the scores of the test rows.
+    Missing values weigh 0; without a unique finite fit the fitted columns are null.
+    ``predictors`` limits the candidates."""
+    s = SupervisedInputs(spark, data_dir, predictors)
+    for split, rows in (("train", s.train), ("test", s.test)):
+        write_table(rows, f"supervised_woe_{split}", sort_within=["id", "time"])
+    fit = s.full_fit()
+    fit.converged = has_unique_maximum(fit)
+    terms = _frame(spark, [(t.removeprefix("woe_"), *r) for t, *r in (row[:5] for row in _robust_rows(s, fit))], COEF_SCHEMA)
+    pd = sigmoid(linear_predictor(s.kept, fit.beta)) if fit.converged else F.lit(None).cast("double")
+    if fit.converged:
+        write_table(_score_rows(s.test, s.kept, fit), "supervised_test_scores")
+    kept = [c.removeprefix("woe_") for c in s.kept]
+    train = s.rows.filter(F.col("split") == "train")
+    scored = W.woe_transform(train, s.card, kept, ["TARGET", *kept]).withColumn("_pd", pd)
+    const = scored.agg(F.count("*").alias("n_rows"), F.sum("TARGET").alias("n_events"), F.sum("_pd").alias("expected_events")).select(
+        F.lit(CONST).alias("variable"), F.lit(0).alias("bin_no"), F.lit(None).cast("double").alias("lower_bound"),
+        F.lit(None).cast("double").alias("upper_bound"), "n_rows", "n_events", "expected_events", F.lit(1.0).alias("woe"),
+    )
+    woe = F.when(F.col("bin_no") == 0, 0.0).otherwise(F.col("woe")).alias("woe")
+    card = const
+    if kept:
+        expected = W.binned_long(scored, s.card, kept, ["_pd"]).groupBy("variable", "bin_no").agg(F.sum("_pd").alias("expected_events"))
+        card = s.bins.join(expected, ["variable", "bin_no"]).select(*const.columns[:-1], woe).unionByName(const)
+    return card.withColumnRenamed("variable", "term").join(terms, "term").select(
+        "term", "bin_no", "lower_bound", "upper_bound", "n_rows", "n_events", "expected_events", "woe",
+        "estimate", "std_error", "z", "p_value",
     )
-    return bins

@@ -3,7 +3,9 @@ import math
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pdforge.operators.binning import apply_bins, supervised_bins
+from pdforge.operators.binning import as_card, supervised_bins
+from pdforge.operators.woe import binned_long
+from pdforge.plans.models import supervised_logit_fit
 
 
 def _rows(spark):
@@ -55,11 +57,21 @@ def test_bins_laws(spark):
     assert bins[(bins.variable == "x") & (bins.bin_no == 0)].n_rows.sum() == 1  # the NaN
 
 
-def test_apply_bins_round_trip(spark):
+def test_fitted_bins_hold_the_rows_they_were_fitted_on(spark):
     df = _rows(spark)
     bins = supervised_bins(df, ["x", "z"])
-    applied = apply_bins(df, bins, ["x", "z"], ["id"], "TARGET")
+    applied = binned_long(df, as_card(bins), ["x", "z"], ["TARGET"])
     counts = applied.groupBy("variable", "bin_no").agg(F.count(F.lit(1)).alias("n"), F.sum("TARGET").alias("e"))
     got = {(r.variable, r.bin_no): (r.n, r.e) for r in counts.collect()}
     want = {(r.variable, r.bin_no): (r.n_rows, r.n_events) for r in bins.collect()}
     assert got == want
+
+
+def test_scorecard_on_own_bins_satisfies_the_score_equations(spark, sf01):
+    card = supervised_logit_fit(spark, sf01, ["LTV_time", "FICO_orig_time", "uer_time"]).toPandas()
+    const = card[card.term == "const"].iloc[0]
+    assert math.isclose(const.n_events, const.expected_events, rel_tol=1e-6)
+    assert card.term.nunique() > 1
+    for _, term in card.groupby("term"):
+        assert term.n_rows.sum() == const.n_rows and term.estimate.nunique() == 1
+        assert abs((term.woe * (term.n_events - term.expected_events)).sum()) < 1e-4 * const.n_rows

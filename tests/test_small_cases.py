@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pdforge.operators import calibration, collinearity, discrimination, features, folds, label, logit, profile
+from pdforge.operators import calibration, collinearity, discrimination, features, folds, label, logit, order_stats, profile
 from pdforge.plans import labels as label_jobs
 from pdforge.plans.profile import exact_quantiles
 from pdforge.sources.panel import PANEL_COLUMNS, PANEL_TYPES, current_panel, read_loan_months
@@ -137,3 +137,14 @@ def test_calibration_counts_every_row(spark):
     df = spark.createDataFrame([("m", k / 20, int(k % 4 == 0)) for k in range(20)], "m string, pd double, y int")
     bins = calibration.calibration_table(df, ["m"], "pd", "y").collect()
     assert len(bins) == 10 and all(b.n == 2 for b in bins) and sum(b.events for b in bins) == 5
+
+
+def test_large_groups_are_split_without_changing_sums_or_tops(spark):
+    """Limits of a few rows send the groups through every splitting step."""
+    values = {"a": list(range(0, 300, 3)), "b": [5, 1], "c": list(range(40))}
+    df = spark.createDataFrame([(g, v, v % 7) for g, vs in values.items() for v in vs], "g string, v int, w int")
+    for descending in (False, True):
+        for r in order_stats.prefix_sums(df, ["g"], "v", ["w"], descending, bucket_rows=9).collect():
+            assert r.w_before == sum(v % 7 for v in values[r.g] if (v > r.v if descending else v < r.v))
+    got = {(r.g, r["rank"]): r.v for r in order_stats.top_k(df, ["g"], [F.col("v").desc()], 3, group_rows=2).collect()}
+    assert got == {(g, k + 1): v for g, vs in values.items() for k, v in enumerate(sorted(vs, reverse=True)[:3])}
