@@ -17,8 +17,7 @@ from pdforge.operators import selection as SEL
 from pdforge.operators import woe as W
 from pdforge.operators.binning import as_card, supervised_bins
 from pdforge.operators.discrimination import auc_of_score_counts
-from pdforge.operators.features import DIFF_SOURCES as DIFF_COLUMNS
-from pdforge.operators.features import LAG_COLUMNS, ROLL_COLUMNS
+from pdforge.operators.features import DIFF_SOURCES, LAG_COLUMNS, ROLL_COLUMNS
 from pdforge.operators.folds import group_kfold
 from pdforge.operators.logit import (
     CONST, Spec, binomial_table, classical_covariance, cluster_meat, cluster_robust_covariance, coefficient_rows,
@@ -365,7 +364,7 @@ def predictor_set_models(spark: SparkSession, data_dir: str) -> DataFrame:
     test vintage.  Measures are null where a set has no unique finite fit."""
     s = SupervisedInputs(spark, data_dir)
     at_origination = [c for c in VALUE_COLUMNS if "_orig_" in c]
-    later = [c for c in VALUE_COLUMNS if c not in at_origination] + LAG_COLUMNS + DIFF_COLUMNS + ROLL_COLUMNS
+    later = [c for c in VALUE_COLUMNS if c not in at_origination] + LAG_COLUMNS + list(DIFF_SOURCES) + ROLL_COLUMNS
     specs = []
     for name, members in (("origination", at_origination), ("dynamic", later), ("cluster", ["cluster_id"])):
         at = [k for k, c in enumerate(s.screened) if c.removeprefix("woe_") in members]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pdforge.operators.binning import as_card, supervised_bins
 from pdforge.operators.woe import binned_long
-from pdforge.plans.models import supervised_logit_fit
+from pdforge.plans.models import predictor_set_models, supervised_logit_fit
 
 
 def _rows(spark):
@@ -75,3 +75,10 @@ def test_scorecard_on_own_bins_satisfies_the_score_equations(spark, sf01):
     for _, term in card.groupby("term"):
         assert term.n_rows.sum() == const.n_rows and term.estimate.nunique() == 1
         assert abs((term.woe * (term.n_events - term.expected_events)).sum()) < 1e-4 * const.n_rows
+
+
+def test_predictor_sets_are_benchmarked_side_by_side(spark, sf01):
+    got = {r.model_name: r for r in predictor_set_models(spark, sf01).collect()}
+    assert set(got) == {"origination", "dynamic", "cluster"}
+    assert got["cluster"].n_terms <= 1
+    assert all(r.gini is None or -1 <= r.gini <= 1 for r in got.values())
