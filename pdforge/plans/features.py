@@ -130,14 +130,17 @@ def validation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.filter(cond)
 
 
+def complete_public_rows(panel: DataFrame) -> DataFrame:
+    """Public panel rows without missing LTV, credit score, default flag or rate."""
+    return panel.filter(F.col("sample") == "public").dropna(
+        subset=["LTV_time", "FICO_orig_time", "default_time", "interest_rate_time"]
+    )
+
+
 def psi_table(spark: SparkSession, data_dir: str, variable: str = "LTV_time", expected_period: int = 25,
               actual_period: int = 26) -> DataFrame:
     """PSI of a variable between two periods of the public current panel."""
-    panel = current_panel(read_loan_months(spark, data_dir)).filter(F.col("sample") == "public")
-    cond = F.lit(True)
-    for c in ("LTV_time", "FICO_orig_time", "default_time", "interest_rate_time"):
-        cond = cond & F.col(c).isNotNull()
-    rows = panel.filter(cond).select("time", variable)
+    rows = complete_public_rows(current_panel(read_loan_months(spark, data_dir))).select("time", variable)
     e = rows.filter(F.col("time") == expected_period)
     a = rows.filter(F.col("time") == actual_period)
     bins = psi_bins(e, a, [], [], variable)
