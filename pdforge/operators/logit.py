@@ -12,8 +12,7 @@ loss, gradient and Hessian at the model's current coefficients; the driver
 then solves a k x k Newton (or, with an L1 term, proximal Newton by coordinate
 descent) step with step halving.  Many models - the candidates of a
 selection round, or every penalty x fold pair of a cross-validation grid - are
-fitted in the same passes: each data row is expanded (``explode``) into the
-models that train on its fold, and the aggregation groups by model.
+fitted in the same passes.
 
 Objective per model: sum of log-losses + l1 * ||b||_1 + l2 / 2 * ||b||^2, the
 intercept never penalised.
@@ -22,9 +21,11 @@ intercept never penalised.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,10 +79,6 @@ def binomial_table(df: DataFrame, features: list[str], label: str, keys: list[st
     )
 
 
-def _softplus(eta: Column) -> Column:
-    return F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
-
-
 def linear_predictor(features: list[str], beta: dict[str, float]) -> Column:
     eta = F.lit(float(beta.get(CONST, 0.0)))
     for f in features:
@@ -90,65 +87,49 @@ def linear_predictor(features: list[str], beta: dict[str, float]) -> Column:
     return eta
 
 
-def _expanded(table: DataFrame, features: list[str], models: list[tuple[int, Spec, np.ndarray]], part_col: str | None,
-              parts: list[int], train: bool) -> DataFrame:
-    """Each row paired with the models that use it.
+def _total(rows: DataFrame, summed: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], size: int) -> np.ndarray:
+    """Sum over all tasks of the (cell, value) rows that ``summed`` returns per task."""
+    cells = rows.mapInArrow(summed, "cell long, value double").groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+    out = np.zeros(size)
+    out[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    return out
 
-    ``train``: a model uses the rows of the parts it trains on; otherwise it uses
-    exactly the rows of its hold-out part.
 
-    With a part column the coefficients travel as a small table of
-    (part, model, b0..bk) rows, at most models x parts long whatever the data
-    size, broadcast and equi-joined on the part: the plan stays the same size
-    however many models share the pass.  Without one (a handful of models of a
-    selection round) each row explodes a literal array of the coefficients.
-    """
-    k = len(features) + 1
-    bcols = [f"_b{i}" for i in range(k)]
-    if part_col is None:
-        arr = F.array(*[F.struct(F.lit(m).alias("_m"), *[F.lit(float(vec[i])).alias(bcols[i]) for i in range(k)])
-                        for m, _, vec in models])
-        src = table.select("*", F.inline(arr))
-    else:
-        rows = []
-        for p in parts:
-            for m, spec, vec in models:
-                if spec.trains_on(p) if train else spec.holdout == p:
-                    rows.append((p, m, *[float(v) for v in vec]))
-        if not rows:
-            return None
-        spark = table.sparkSession
-        coef = spark.createDataFrame(rows, f"`{part_col}` int, _m int, " + ", ".join(f"{b} double" for b in bcols))
-        src = table.join(F.broadcast(coef), part_col)
-    eta = F.col(bcols[0])
-    for i, f in enumerate(features):
-        eta = eta + F.col(bcols[i + 1]) * F.col(f)
-    return src.withColumn("_eta", eta)
-
-
-def _evaluate(table, features, models, part_col, parts):
-    """Per model id: (loss, gradient, Hessian, rows) at the given coefficients."""
-    src = _expanded(table, features, models, part_col, parts, train=True)
-    if src is None:
-        return {}
+def _evaluate(table: DataFrame, features: list[str], models: list[tuple[int, Spec, np.ndarray]], part_col: str | None,
+              parts: list[int]) -> dict[int, tuple[float, np.ndarray, np.ndarray, float]]:
+    """Per model id: (loss, gradient, Hessian, rows) at the given coefficients.
+
+    A task adds up its rows for all models with a few matrix products, so what it
+    holds and sends depends on the models and terms and not on its rows."""
     k = len(features) + 1
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_eta")))
-    n, y = F.col("_n"), F.col("_y")
-    xs = [F.lit(1.0)] + [F.col(f) for f in features]
-    src = src.withColumn("_w", n * p * (1 - p)).withColumn("_r", n * p - y).withColumn(
-        "_l", n * _softplus(F.col("_eta")) - y * F.col("_eta")
-    )
-    aggs = [F.sum("_l").alias("loss"), F.sum("_n").alias("rows")]
-    aggs += [F.sum(F.col("_r") * xs[i]).alias(f"g{i}") for i in range(k)]
-    aggs += [F.sum(F.col("_w") * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+    coefs = np.array([vec for _, _, vec in models])
+    users = {p: np.flatnonzero([p is None or spec.trains_on(p) for _, spec, _ in models]) for p in parts or [None]}
+    left, right = np.triu_indices(k)
+    width = 2 + k + len(left)
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, seen = np.zeros((len(coefs), width)), False
+        for batch in batches:
+            values = np.column_stack([np.ones(batch.num_rows), *(c.to_numpy(zero_copy_only=False) for c in batch.columns)])
+            seen = seen or len(values) > 0
+            for part, use in users.items():
+                own = values if part is None else values[values[:, -1] == part]
+                x, n, y = own[:, :k], own[:, k, None], own[:, k + 1, None]
+                eta = x @ coefs[use].T
+                p = np.exp(-np.logaddexp(0, -eta))
+                loss = (n * np.logaddexp(0, eta) - y * eta).sum(0)[:, None]
+                curvature = (n * p * (1 - p)).T @ (x[:, left] * x[:, right])
+                sums[use] += np.hstack([loss, np.full_like(loss, n.sum()), (n * p - y).T @ x, curvature])
+        if seen:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["cell", "value"])
+
+    columns = [F.col(c).cast("double") for c in [*features, "_n", "_y", *([part_col] if part_col else [])]]
+    sums = _total(table.select(*columns), summed, len(models) * width)
     out = {}
-    for r in src.groupBy("_m").agg(*aggs).collect():
-        g = np.array([r[f"g{i}"] for i in range(k)], dtype=float)
+    for (m, _, _), row in zip(models, sums.reshape(-1, width)):
         h = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                h[i, j] = h[j, i] = r[f"h{i}_{j}"]
-        out[r["_m"]] = (float(r["loss"]), g, h, float(r["rows"]))
+        h[left, right] = h[right, left] = row[2 + k :]
+        out[m] = (float(row[0]), row[2 : 2 + k], h, float(row[1]))
     return out
 
 
@@ -282,28 +263,43 @@ def classical_covariance(fit: Fit) -> np.ndarray:
 def cluster_meat(id_table: DataFrame, features: list[str], fits: list[Fit], id_col: str = "id") -> tuple[list[np.ndarray], int]:
     """B = sum over clusters g of s_g s_g', s_g = sum_i x_i (y_i - p_i), for
     each fit, from the table compressed per (id, features); plus the number of
-    clusters.  One job: a group-by on the id followed by a global sum."""
-    per_model = []
-    first_aggs = []
-    for m, fit in enumerate(fits):
-        eta = linear_predictor(features, fit.beta)
-        resid = F.col("_y") - F.col("_n") / (F.lit(1.0) + F.exp(-eta))
-        xs = [F.lit(1.0)] + [F.col(t) for t in fit.spec.terms]
-        first_aggs += [F.sum(resid * x).alias(f"s{m}_{i}") for i, x in enumerate(xs)]
-        per_model.append(len(xs))
-    scores = id_table.groupBy(id_col).agg(*first_aggs)
-    second = [F.count(F.lit(1)).alias("G")]
-    for m, k in enumerate(per_model):
-        second += [F.sum(F.col(f"s{m}_{i}") * F.col(f"s{m}_{j}")).alias(f"b{m}_{i}_{j}") for i in range(k) for j in range(i, k)]
-    row = scores.agg(*second).first()
-    meats = []
-    for m, k in enumerate(per_model):
-        b = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                b[i, j] = b[j, i] = row[f"b{m}_{i}_{j}"] or 0.0
-        meats.append(b)
-    return meats, int(row["G"] or 0)
+    clusters.  A task reads its clusters in order and holds the rows of one
+    batch and of the cluster at its end."""
+    coefs = np.array([[fit.beta.get(t, 0.0) for t in [CONST, *features]] for fit in fits])
+    terms = [[0, *(features.index(t) + 1 for t in fit.spec.terms)] for fit in fits]
+    k = len(features) + 1
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        meats, clusters = [np.zeros((len(t), len(t))) for t in terms], 0
+
+        def add(ids: np.ndarray, values: np.ndarray) -> int:
+            starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+            x, n, y = values[:, :k], values[:, k, None], values[:, k + 1, None]
+            left_over = y - n * np.exp(-np.logaddexp(0, -(x @ coefs.T)))
+            for m, own in enumerate(terms):
+                scores = np.add.reduceat(left_over[:, m, None] * x[:, own], starts)
+                meats[m] += scores.T @ scores
+            return len(starts)
+
+        held_ids, held = np.empty(0, np.int64), np.empty((0, k + 2))
+        for batch in batches:
+            ids, *columns = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            held_ids = np.append(held_ids, ids)
+            held = np.vstack([held, np.column_stack([np.ones(len(ids)), *columns])])
+            whole = int(np.searchsorted(held_ids, held_ids[-1])) if len(held_ids) else 0  # the last cluster may go on
+            if whole:
+                clusters += add(held_ids[:whole], held[:whole])
+                held_ids, held = held_ids[whole:], held[whole:]
+        if len(held_ids):
+            clusters += add(held_ids, held)
+            sums = np.concatenate([*(m.ravel() for m in meats), [clusters]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums)], ["cell", "value"])
+
+    rows = id_table.select(F.col(id_col).cast("long").alias("_id"), *(F.col(c).cast("double") for c in [*features, "_n", "_y"]))
+    sizes = [len(t) ** 2 for t in terms]
+    sums = _total(rows.repartition("_id").sortWithinPartitions("_id"), summed, sum(sizes) + 1)
+    parts = np.split(sums[:-1], np.cumsum(sizes)[:-1])
+    return [part.reshape(len(t), len(t)) for part, t in zip(parts, terms)], int(sums[-1])
 
 
 def cluster_robust_covariance(fit: Fit, meat: np.ndarray, n_clusters: int) -> np.ndarray:
@@ -341,14 +337,15 @@ def score(df: DataFrame, features: list[str], fit: Fit) -> Column:
 
 
 def held_out_scores(table: DataFrame, features: list[str], fits: list[Fit], part_col: str) -> DataFrame:
-    """(model index, linear predictor, pos, neg) over each fit's hold-out rows."""
-    parts = sorted(r[0] for r in table.select(part_col).distinct().collect())
-    index = {f: i + 1 for i, f in enumerate(features)}
-    models = []
-    for m, fit in enumerate(fits):
-        full = np.zeros(len(features) + 1)
-        for t, v in fit.beta.items():
-            full[0 if t == CONST else index[t]] = v
-        models.append((m, fit.spec, full))
-    src = _expanded(table, features, models, part_col, parts, train=False)
-    return src.groupBy("_m", "_eta").agg(F.sum("_y").alias("pos"), F.sum(F.col("_n") - F.col("_y")).alias("neg"))
+    """(model index, linear predictor, pos, neg) over each fit's hold-out rows.
+
+    The coefficients travel as a small table with one row per model, whatever the data
+    size, broadcast and joined on the part."""
+    rows = [(fit.spec.holdout, m, *(float(fit.beta.get(t, 0.0)) for t in [CONST, *features])) for m, fit in enumerate(fits)]
+    names = [f"_b{i}" for i in range(len(features) + 1)]
+    coefs = table.sparkSession.createDataFrame(rows, f"`{part_col}` int, _m int, " + ", ".join(f"{b} double" for b in names))
+    eta = F.col(names[0])
+    for b, f in zip(names[1:], features):
+        eta = eta + F.col(b) * F.col(f)
+    scored = table.join(F.broadcast(coefs), part_col).withColumn("_eta", eta)
+    return scored.groupBy("_m", "_eta").agg(F.sum("_y").alias("pos"), F.sum(F.col("_n") - F.col("_y")).alias("neg"))
