@@ -15,6 +15,8 @@ Sub-packages:
                   discrimination and stability metrics, WOE binning,
                   collinearity, segmentation, logistic models and selection.
 * ``plans``     - the named jobs, each a function of ``(spark, data_dir)``.
+* ``streaming`` - jobs that keep the panel, labels, scores and stability current
+                  as files arrive.
 """
 
 __version__ = "0.1.0"

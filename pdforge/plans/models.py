@@ -20,7 +20,7 @@ from pdforge.operators.discrimination import auc_of_score_counts
 from pdforge.operators.features import DIFF_SOURCES, LAG_COLUMNS, ROLL_COLUMNS
 from pdforge.operators.folds import group_kfold
 from pdforge.operators.logit import (
-    CONST, Spec, binomial_table, classical_covariance, cluster_meat, cluster_robust_covariance, coefficient_rows,
+    CONST, Fit, Spec, binomial_table, classical_covariance, cluster_meat, cluster_robust_covariance, coefficient_rows,
     fit_many, has_unique_maximum, linear_predictor,
 )
 from pdforge.operators.stability import binned_stability
@@ -33,6 +33,9 @@ SCORECARD = "retail_pd_v1"
 KEYS = ["id", "time", "split", "TARGET"]
 # Record ids are id * PERIODS + time: unlike a hash, they never clash.
 PERIODS = 100_000
+# (C, l1_ratio) pairs that cross-validation chooses from.
+LASSO_GRID = [(c, 1.0) for c in SEL.log_grid(1e-4, 1e4, 20)]
+ELASTIC_NET_GRID = [(c, r) for c in SEL.log_grid(1e-4, 1e4, 10) for r in (0.1, 0.5, 0.7, 0.9)]
 
 
 class ScorecardInputs:
@@ -256,8 +259,7 @@ def _cv_job(spark, data_dir, grid, name, with_ratio):
 
 def lasso_logit_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """L1 logit, C from 20 log-spaced values by 10-fold grouped CV AUC."""
-    grid = [(c, 1.0) for c in SEL.log_grid(1e-4, 1e4, 20)]
-    return _cv_job(spark, data_dir, grid, "logit_lasso", False)
+    return _cv_job(spark, data_dir, LASSO_GRID, "logit_lasso", False)
 
 
 def ridge_logit_cv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,8 +270,7 @@ def ridge_logit_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elastic_net_logit_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net logit over 10 C values x l1 ratios {0.1, 0.5, 0.7, 0.9}."""
-    grid = [(c, r) for c in SEL.log_grid(1e-4, 1e4, 10) for r in (0.1, 0.5, 0.7, 0.9)]
-    return _cv_job(spark, data_dir, grid, "logit_enet", True)
+    return _cv_job(spark, data_dir, ELASTIC_NET_GRID, "logit_enet", True)
 
 
 def scorecard_apply(spark: SparkSession, data_dir: str, scorecard: str = SCORECARD) -> DataFrame:
@@ -371,12 +372,39 @@ def predictor_set_models(spark: SparkSession, data_dir: str) -> DataFrame:
         screens = VIF.eliminate(s.gram[np.ix_(at, at)], [s.screened[k] for k in at])
         specs.append(Spec(name, [r[0] for r in screens if r[1] is None]))
     terms = [c for spec in specs for c in spec.terms]
-    fits = [f for f in fit_many(binomial_table(s.train, terms, "TARGET").persist(), terms, specs) if has_unique_maximum(f)]
-    sets = _frame(spark, [(f.name, len(f.terms)) for f in specs], "model_name string, n_terms int")
+    fits = fit_many(binomial_table(s.train, terms, "TARGET").persist(), terms, specs)
+    return _judged(s, [f for f in fits if has_unique_maximum(f)], {f.name: len(f.terms) for f in specs}, "predictor_set_scores")
+
+
+def _judged(s: ScorecardInputs, fits: list[Fit], n_terms: dict[str, int], table: str) -> DataFrame:
+    """Scores the test vintage with every fit, writes the scores and returns one row per
+    model of ``n_terms`` with its benchmark measures, null for a model without a fit."""
+    models = _frame(s.spark, list(n_terms.items()), "model_name string, n_terms int")
     scored = s.test.select("id", F.col("TARGET").alias("outcome"), F.inline(F.array(*[
         F.struct(F.lit(f.spec.name).alias("model_name"), sigmoid(linear_predictor(f.spec.terms, f.beta)).alias("pd")) for f in fits
-    ]))) if fits else _frame(spark, [], "id bigint, outcome int, model_name string, pd double")
-    return sets.join(benchmark(write_table(scored, "predictor_set_scores")), "model_name", "left")
+    ]))) if fits else _frame(s.spark, [], "id bigint, outcome int, model_name string, pd double")
+    return models.join(benchmark(write_table(scored, table)), "model_name", "left")
+
+
+def scorecard_build(spark: SparkSession, data_dir: str, predictors: list[str] | None = None) -> DataFrame:
+    """The whole model build: features, segments, own bins and screens, then four logits
+    judged on the test vintage.
+
+    The models use all kept predictors, those of forward selection, and all of them under
+    a lasso and an elastic net penalty chosen by cross-validation over loans.  ``n_terms``
+    counts the predictors with a coefficient.  Measures are null where a model has no
+    unique finite fit, or no variation to judge.  ``predictors`` limits the candidates."""
+    s = SupervisedInputs(spark, data_dir, predictors)
+    _, chosen = SEL.forward_selection(s.patterns, s.id_table, s.kept)
+    plain = fit_many(s.patterns, s.kept, [Spec("logit_full", list(s.kept)), Spec("logit_forward", chosen)])
+    fits = [f for f in plain if has_unique_maximum(f)]
+    for name, grid in (("logit_lasso", LASSO_GRID), ("logit_enet", ELASTIC_NET_GRID)):
+        fit = SEL.penalised_cv(s.fold_table, s.kept, grid, 10)[-1]
+        fit.spec.name = name
+        fits.append(fit)
+    n_terms = {f.spec.name: len(f.spec.terms) for f in plain}
+    n_terms |= {f.spec.name: sum(f.beta[t] != 0 for t in f.spec.terms) for f in fits}
+    return _judged(s, fits, n_terms, "scorecard_build_scores")
 
 
 def supervised_logit_fit(spark: SparkSession, data_dir: str, predictors: list[str] | None = None) -> DataFrame:
