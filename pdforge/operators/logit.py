@@ -162,6 +162,15 @@ def _direction(g, h, b, pen, l1, l2):
             x[j] = new
         if biggest <= 1e-15 * (1.0 + float(np.abs(x).max())):
             break
+        # With the signs right, the rest is linear: solve it, and stop if it is the optimum.
+        on, sign = ~pen | (x != 0), np.where(pen, np.sign(x), 0.0)
+        try:
+            exact = np.zeros(k)
+            exact[on] = np.linalg.solve((h + l2 * np.diag(pen.astype(float)))[np.ix_(on, on)], (h @ b - g - l1 * sign)[on])
+        except np.linalg.LinAlgError:
+            continue
+        if (np.sign(exact[on & pen]) == sign[on & pen]).all() and (np.abs(g + h @ (exact - b))[~on] <= l1).all():
+            return exact - b
     return x - b
 
 
