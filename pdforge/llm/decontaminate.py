@@ -24,6 +24,7 @@ CHUNK = 1 << 20
 PASSAGE_CHARS = 20_000_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS = 22
+_NO_CHARACTER = np.uint32(0xFFFFFFFF)
 
 
 class Passage(NamedTuple):
@@ -54,28 +55,31 @@ def _grams(codes: np.ndarray) -> np.ndarray:
     return out * _FACTOR
 
 
-def _nearest_end(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
+def _nearest_end(item: np.ndarray, text: np.ndarray, edits: int) -> tuple[int, int]:
     """(edits, end) of the stretch of ``text`` nearest to ``item``.
 
-    Only diagonals that fit into ``text``, from 0 to its surplus over ``item``, are
-    computed.
+    A stretch within ``edits`` stays on the diagonals from ``-edits`` to the surplus
+    of ``text`` over ``item`` plus ``edits``; only those are computed.
     """
-    band = max(0, len(text) - len(item)) + 1
-    text = np.append(text, np.zeros(max(0, len(item) + band - len(text)), text.dtype))
+    band = max(0, len(text) - len(item)) + 2 * edits + 1
+    # Padding matches no character, so a path through it pays for what the text lacks.
+    after = max(0, len(item) + band - edits - len(text))
+    text = np.pad(text, (edits, after), constant_values=_NO_CHARACTER)
     diagonals, row = np.arange(band), np.zeros(band, np.int64)
     for k, char in enumerate(item):
         step = row + (text[k : k + band] != char)
         step[:-1] = np.minimum(step[:-1], row[1:] + 1)
         row = np.minimum.accumulate(step - diagonals) + diagonals
     best = int(row.argmin())
-    return int(row[best]), len(item) + best
+    return int(row[best]), len(item) + best - edits
 
 
-def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
-    """(edits, start, end) of the stretch of ``text`` nearest to ``item``."""
-    edits, end = _nearest_end(item, text)
-    _, back = _nearest_end(item[::-1], text[::-1])
-    return edits, max(0, len(text) - back), min(end, len(text))
+def align(item: np.ndarray, text: np.ndarray, edits: int) -> tuple[int, int, int]:
+    """(edits, start, end) of the stretch of ``text`` nearest to ``item``, exact if
+    that is within ``edits``."""
+    needed, end = _nearest_end(item, text, edits)
+    _, back = _nearest_end(item[::-1], text[::-1], edits)
+    return needed, max(0, len(text) - back), min(end, len(text))
 
 
 class PassageIndex:
@@ -155,7 +159,7 @@ class PassageIndex:
                 shared = np.isin(_grams(self.codes[item]), _grams(codes[low:high])).sum()
                 if shared < self.least[item]:
                     continue
-                found = align(self.codes[item], codes[low:high])
+                found = align(self.codes[item], codes[low:high], edits)
             if found[0] <= edits:
                 begin, end = low + found[1] - starts[n], low + found[2] - starts[n]
                 words = clean[n].count(" ", 0, begin + 1), clean[n].count(" ", 0, max(begin + 1, end - 1)) + 1
