@@ -27,7 +27,9 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+?)-----END \1PRIVATE KEY-----")
+# Inside quoted strings, line ends and slashes can be escaped, also more than once.
+_ESCAPED = re.compile(r"\\+(?:[nrt]|(?=/))")
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]|\\+[nrt/])+?)-----END \1PRIVATE KEY-----")
 _TOKEN = re.compile(r"(?<![\w.-])eyJ[\w-]+\.[\w-]+\.[\w-]+", re.A)
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){32,}(?![0-9A-Fa-f])")
@@ -131,7 +133,7 @@ def confirmed_secrets(text: str) -> list[Span]:
     """Spans of encoded text that decodes to a key or token."""
     found = []
     if "-----BEGIN" in text:
-        found += [Span("pem_key", *m.span()) for m in _PEM.finditer(text) if _key_kind(_decoded(m[2]))]
+        found += [Span("pem_key", *m.span()) for m in _PEM.finditer(text) if _key_kind(_decoded(_ESCAPED.sub("", m[2])))]
     if "eyJ" in text:
         found += [Span("signed_token", *m.span()) for m in _TOKEN.finditer(text) if is_signed_token(m[0])]
     for m in _BASE64.finditer(text):
