@@ -25,8 +25,10 @@ BLOCK_TAGS = frozenset(
     "footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre search section select "
     "summary table tbody td tfoot th thead title tr ul".split()
 )
-# Content that is never text.
-HIDDEN_TAGS = frozenset("script style noscript template textarea title svg iframe object math".split())
+# Content that is never text.  That of raw tags holds no markup and ends at the closing tag
+# or with the page; the others hide nothing unless they are closed.
+RAW_TAGS = frozenset("script style textarea title iframe".split())
+HIDDEN_TAGS = frozenset("noscript template svg object".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # An opening tag of the key closes open ones of the value.
 CLOSED_BY = {t: ("p",) for t in BLOCK_TAGS} | {
@@ -72,6 +74,34 @@ def _marks(tag: str, rest: str) -> frozenset[int]:
     return frozenset(PATH[n] for n in names if n in PATH)
 
 
+def _raw_end(html: str, tag: str, at: int) -> int:
+    end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
+    return end.end() if end else len(html)
+
+
+def _hidden_ends(html: str, at: int) -> dict[int, int]:
+    """Where the content of each closed hidden element from ``at`` on begins, and where
+    its closing tag ends."""
+    ends: dict[int, int] = {}
+    begun: dict[str, list[int]] = {t: [] for t in HIDDEN_TAGS}
+    while m := _MARKUP.search(html, at):
+        at, tag = m.end(), (m["tag"] or "").lower()
+        if tag in RAW_TAGS and not m["close"]:
+            at = _raw_end(html, tag, at)
+        elif tag in HIDDEN_TAGS:
+            if not m["close"]:
+                if not _is_empty(tag, m["rest"]):
+                    begun[tag].append(at)
+            elif begun[tag]:
+                ends[begun[tag].pop()] = at
+    return ends
+
+
+def _is_empty(tag: str, rest: str) -> bool:
+    """True for a self-closed drawing; HTML ignores the slash in its own elements."""
+    return tag == "svg" and rest.endswith("/")
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, character references decoded and white
     space collapsed.  Unclosed and cut-off markup is tolerated."""
@@ -80,6 +110,7 @@ def leaf_blocks(html: str) -> list[Block]:
     parts: list[str] = []
     path: frozenset[int] = frozenset()
     linked = links = at = 0
+    hidden: dict[int, int] | None = None
 
     def end_block() -> None:
         nonlocal linked
@@ -99,9 +130,12 @@ def leaf_blocks(html: str) -> list[Block]:
             break
         at = m.end()
         tag = (m["tag"] or "").lower()
-        if tag in HIDDEN_TAGS and not m["close"]:
-            end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
-            at = end.end() if end else len(html)
+        if tag in RAW_TAGS and not m["close"]:
+            at = _raw_end(html, tag, at)
+        elif tag in HIDDEN_TAGS and not m["close"]:
+            if hidden is None:
+                hidden = _hidden_ends(html, m.start())
+            at = hidden.get(at, at)
         elif tag == "br":
             parts.append(" ")
         elif tag == "a":
