@@ -33,7 +33,7 @@ _DIGIT = re.compile(r"[0-9]")
 
 _CANDIDATES = {
     "spelled_email": re.compile(
-        r"(?<![\w.])[\w.+-]{1,64}(?: at | ?[\[(]at[\])] ?)[\w-]{1,63}(?:(?: dot | ?[\[(]dot[\])] ?|\.)[\w-]{2,63}){1,4}", re.I | re.A
+        r"(?<![\w.])[\w.+-]{1,64}+(?: at | ?[\[(]at[\])] ?)[\w-]{1,63}(?:(?: dot | ?[\[(]dot[\])] ?|\.)[\w-]{2,63}){1,4}", re.I | re.A
     ),
     "local_phone": re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,5}){1,4}(?![\w-])", re.A),
     "bank_account": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.A),
@@ -46,6 +46,11 @@ _FOR = re.compile(
 _AGAINST = re.compile(
     r"\b(?:order|invoice|version|release|build|isbn|issn|page|pages|chapter|section|figure|table|ref|item|part|serial|score|date|year|look|meet|arrive)\b", re.I
 )
+# Words that stand before "at" in running text, and the usual ends of host names.
+_NO_NAME = re.compile(
+    r"(?:look\w*|me+t|us|me|him|her|it|them|arriv\w*|stay\w*|is|are|was|were|be|not|and|or|stop\w*|star\w+|point\w*|visit|available|found|sold|online|laugh\w*|work\w*|live\w*|held|only|here|there) ", re.I
+)
+_HOST_END = re.compile(r"\b(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|it|nl|ch|at|us|ca|au|example)\Z", re.I)
 CONTEXT = 40
 
 
@@ -95,7 +100,8 @@ def _byte(digits: str) -> bool:
 def candidates(text: str) -> list[Span]:
     """Everything that might be personal data beyond the fixed formats; may overlap."""
     kinds = [k for k in JUDGED if k != "spelled_email"] if _DIGIT.search(text) else []
-    if " dot " in text or "dot]" in text or "dot)" in text or "at]" in text or "at)" in text:
+    lowered = text.lower()
+    if " at " in lowered or "at]" in lowered or "at)" in lowered:
         kinds.append("spelled_email")
     return [Span(k, *m.span()) for k in kinds for m in _CANDIDATES[k].finditer(text)]
 
@@ -111,7 +117,7 @@ def features(text: str, span: Span) -> list[float]:
         own.startswith("0") or own.startswith("(0"), len(set(re.findall(r"[^\w\s]", own))), own.count(" "),
         span.kind == "bank_account" and is_bank_account(own),
         bool(re.search(r"[\[(](?:at|dot)[\])]| dot ", own, re.I)),
-        len(for_it), len(against), before.rstrip().endswith((":", "(", "=")), before.rstrip()[-1:] in tuple("#$€£"),
+        bool(_NO_NAME.match(own)), bool(_HOST_END.search(own)), len(for_it), len(against), before.rstrip().endswith((":", "(", "=")), before.rstrip()[-1:] in tuple("#$€£"),
     ]
 
 
@@ -129,12 +135,14 @@ def labelled_examples(seed: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
         text = f"DE{check:02d}{rest}"
         return " ".join(text[k : k + 4] for k in range(0, len(text), 4)) if rng.random() < 0.5 else text
 
+    ends = ["com", "org", "net", "de", "co.uk", "edu"]
+    verbs = ["look", "meet us", "arrive", "found", "available", "it is", "sold", "stay"]
     personal = [
         lambda: pick("Phone: ", "Call ", "tel. ", "Mobile ", "Fax ", "reach me on ") + pick("0", "(0") + pick(") ", " ", "-").join(number(3, 4)).replace("(0", "") + pick(" ", "-") + number(4)[0],
         lambda: pick("Phone ", "call me ", "contact: ") + pick(" ", "-", ".").join(number(3, 3, 4)),
         lambda: pick("IBAN ", "account: ", "pay to ", "") + account(),
         lambda: pick("SSN ", "social security ", "security no. ", "") + "-".join(number(3, 2, 4)),
-        lambda: pick("mail ", "write to ", "contact ", "") + f"{word()}{pick(' at ', ' [at] ', '(at)')}{word()}{pick(' dot ', ' [dot] ', '(dot)')}{pick('com', 'org', 'net')}",
+        lambda: pick("mail ", "write to ", "contact ", "") + pick(str, str.upper)(f"{word()}{pick(' at ', ' [at] ', '(at)')}{word()}{pick(' dot ', ' [dot] ', '(dot)', '.')}{pick(*ends)}"),
     ]
     other = [
         lambda: pick("on ", "date ", "") + pick("-", "/", ".").join(number(4, 2, 2)),
@@ -143,7 +151,9 @@ def labelled_examples(seed: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
         lambda: pick("version ", "build ", "release ") + ".".join(number(2, 2, 3)),
         lambda: pick("part ", "serial ", "") + f"{pick('AB', 'XK', 'QR')}{' '.join(number(2))}{''.join(number(8))}",
         lambda: pick("order ", "part ", "item ") + "-".join(number(3, 2, 4)),
-        lambda: f"{pick('look', 'meet us', 'arrive')} at {word()}.{word()}",
+        lambda: f"{pick(*verbs)} at {word()}.{pick(word(), *ends)}",
+        lambda: f"{pick(word(), *verbs)} at {pick('the', 'a', 'this', word())} dot {pick('on', 'in', 'and', word())} the {word()}",
+        lambda: f"{word()} at {word()}.{word()}",
         lambda: " ".join(number(3, 3, 3)) + pick(" people", " km", " euros"),
     ]
     found, labels = [], []
