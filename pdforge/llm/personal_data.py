@@ -30,12 +30,14 @@ _IP = re.compile(r"([0-9]++)(?:\.([0-9]++)\.([0-9]++)\.([0-9]++))?")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_PART = re.compile(r"[^ ]+")
 
 _CANDIDATES = {
     "spelled_email": re.compile(
         r"(?<![\w.])[\w.+-]{1,64}+(?: at | ?[\[(]at[\])] ?)[\w-]{1,63}(?:(?: dot | ?[\[(]dot[\])] ?|\.)[\w-]{2,63}){1,4}", re.I | re.A
     ),
-    "local_phone": re.compile(r"(?<![\w.+-])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,5}){1,4}(?![\w-])", re.A),
+    # Digits in groups of any size; see _phones.
+    "local_phone": re.compile(r"(?<![\w.+-])\(?[0-9]++(?:(?:\)?[ ./-]\(?|\))[0-9]++)*(?![\w-])", re.A),
     "bank_account": re.compile(r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.A),
     "id_number": re.compile(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", re.A),
 }
@@ -97,13 +99,38 @@ def _byte(digits: str) -> bool:
     return len(digits) <= 3 and int(digits or 0) <= 255
 
 
+def _phones(start: int, run: str) -> Iterator[Span]:
+    """Stretches of 7 to 15 digits in a run of digit groups: the run itself, or if it has
+    more digits all that begin and end at a space, the longest first."""
+    if len(run) < 7:
+        return
+    if len(_DIGIT.findall(run)) <= 15:
+        parts = [(0, len(run))]
+    else:
+        parts = [m.span() for m in _PART.finditer(run)]
+    sizes = [len(_DIGIT.findall(run, *p)) for p in parts]
+    for k in range(len(parts)):
+        ends, total = [], 0
+        for n in range(k, len(parts)):
+            total += sizes[n]
+            if total > 15:
+                break
+            if total >= 7:
+                ends.append(parts[n][1])
+        yield from (Span("local_phone", start + parts[k][0], start + end) for end in reversed(ends))
+
+
 def candidates(text: str) -> list[Span]:
     """Everything that might be personal data beyond the fixed formats; may overlap."""
     kinds = [k for k in JUDGED if k != "spelled_email"] if _DIGIT.search(text) else []
     lowered = text.lower()
     if " at " in lowered or "at]" in lowered or "at)" in lowered:
         kinds.append("spelled_email")
-    return [Span(k, *m.span()) for k in kinds for m in _CANDIDATES[k].finditer(text)]
+    found = []
+    for kind in kinds:
+        for m in _CANDIDATES[kind].finditer(text):
+            found += _phones(m.start(), m[0]) if kind == "local_phone" else [Span(kind, *m.span())]
+    return found
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -140,6 +167,10 @@ def labelled_examples(seed: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
     personal = [
         lambda: pick("Phone: ", "Call ", "tel. ", "Mobile ", "Fax ", "reach me on ") + pick("0", "(0") + pick(") ", " ", "-").join(number(3, 4)).replace("(0", "") + pick(" ", "-") + number(4)[0],
         lambda: pick("Phone ", "call me ", "contact: ") + pick(" ", "-", ".").join(number(3, 3, 4)),
+        lambda: pick("Phone: ", "Call ", "call me on ", "tel. ", "Mobile ", "contact: ", "reach me on ") + pick(
+            lambda: f"0{number(2)[0]} {number(7)[0]}", lambda: f"0{number(3)[0]} {number(7)[0]}", lambda: f"0{number(4)[0]} {number(6)[0]}",
+            lambda: number(10)[0], lambda: f"0{number(10)[0]}", lambda: "-".join(number(3, 4)),
+        )(),
         lambda: pick("IBAN ", "account: ", "pay to ", "") + account(),
         lambda: pick("SSN ", "social security ", "security no. ", "") + "-".join(number(3, 2, 4)),
         lambda: pick("mail ", "write to ", "contact ", "") + pick(str, str.upper)(f"{word()}{pick(' at ', ' [at] ', '(at)')}{word()}{pick(' dot ', ' [dot] ', '(dot)', '.')}{pick(*ends)}"),
@@ -154,6 +185,8 @@ def labelled_examples(seed: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
         lambda: f"{pick(*verbs)} at {word()}.{pick(word(), *ends)}",
         lambda: f"{pick(word(), *verbs)} at {pick('the', 'a', 'this', word())} dot {pick('on', 'in', 'and', word())} the {word()}",
         lambda: f"{word()} at {word()}.{word()}",
+        lambda: pick("order ", "invoice ", "ref ", "item ", "serial ", "id ", "") + number(rng.integers(7, 15))[0],
+        lambda: pick("order ", "invoice ", "part ", "") + " ".join(number(rng.integers(2, 5), rng.integers(5, 8))),
         lambda: " ".join(number(3, 3, 3)) + pick(" people", " km", " euros"),
     ]
     found, labels = [], []
