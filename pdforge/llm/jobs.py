@@ -3,11 +3,13 @@ function of ``(spark, data_dir)``."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pdforge.llm.byte_pairs import decode_ids, encode_text
 from pdforge.llm.decontaminate import find_passages
 from pdforge.llm.graph_search import nearest_neighbours, usable_vectors
 from pdforge.llm.mixing import mixture_plan, with_copies
@@ -20,10 +22,16 @@ from pdforge.llm.sharding import place_on_ring
 from pdforge.llm.simhash import near_duplicate_groups
 from pdforge.llm.token_files import read_documents, write_token_files
 from pdforge.llm.toxicity import fit_toxicity, score_toxicity
+from pdforge.llm.vector_codes import encode_vectors, fit_codebooks
+from pdforge.llm.vector_sums import finite_vectors
+from pdforge.llm.whitening import fit_whitening, identity_error, whiten
 from pdforge.sources.panel import read_table
+from pdforge.sources.sinks import write_table
 
 # One in so many labelled documents is held out from learning.
 HOLD_OUT = 5
+# Rows that share one label are joined in so many parts.
+LABEL_PARTS = 64
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,3 +134,57 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length in code points."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Number and checksum of every document's token ids, and a checksum of the bytes
+    that they decode to.
+
+    ``ranks_path`` defaults to ``byte_bpe_multi_50k.tiktoken`` in $TOKENIZER_DIR.
+    """
+    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ids = read_table(spark, data_dir, "documents").select("doc_id", encode_text(F.col("text"), path).alias("ids"))
+    return ids.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first 32 principal components, one row per component."""
+    vectors = finite_vectors(read_table(spark, data_dir, "embeddings"), "embedding")
+    fitted = fit_whitening(vectors, "embedding", components=32)
+    error = identity_error(vectors, "embedding", fitted)
+    explained = F.lit((fitted.variances / (fitted.total_variance or 1)).tolist())
+    found = vectors.select("vec_id", whiten(F.col("embedding"), fitted).alias("found"))
+    return found.select("vec_id", "found.deviation", F.posexplode("found.whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].cast("double").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, and the error of all embeddings with
+    the same label."""
+    vectors = finite_vectors(read_table(spark, data_dir, "embeddings"), "embedding")
+    books = fit_codebooks(vectors, "vec_id", "embedding", parts=4, entries=256, rounds=4)
+    components = ",".join(str(c) for part in books.slices() for entry in books.entries for c in entry[part])
+    coded = write_table(vectors.select("vec_id", "label", encode_vectors(F.col("embedding"), books).alias("found")), "vector_codes")
+    per_label = coded.groupBy("label").agg(F.sum("found.error").alias("label_error"))
+    parts = per_label.select(F.col("label").alias("of"), "label_error", F.explode(F.sequence(F.lit(0), F.lit(LABEL_PARTS - 1))).alias("part"))
+    same = F.col("label").eqNullSafe(F.col("of")) & (F.pmod(F.xxhash64("vec_id"), F.lit(LABEL_PARTS)) == F.col("part"))
+    digits = F.transform("found.code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    return coded.join(parts, same).select(
+        "vec_id",
+        F.array_join(digits, "").alias("code"),
+        "found.error",
+        "label_error",
+        F.lit(hashlib.sha256(components.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
