@@ -27,7 +27,8 @@ from tokenizers import Regex, pre_tokenizers
 # Text is cut into the matches of this pattern, and each is encoded separately.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words, and pairs of tokens, that a Python process remembers before it starts afresh.
-REMEMBERED = 500_000
+WORDS_KNOWN = 250_000
+PAIRS_KNOWN = 600_000
 _WORD_START = regex.compile(r" (?=\S)")
 _UNEVEN = regex.compile(r" (?:\s|\Z)")
 
@@ -49,8 +50,8 @@ def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-class BytePairCodec:
-    """Encoder and decoder for one vocabulary, with ids as little-endian 32-bit numbers."""
+class BytePairEncoder:
+    """Encoder for one vocabulary, with ids as little-endian 32-bit numbers."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -63,45 +64,45 @@ class BytePairCodec:
             self.shorter[rank] = next((ranks[b] for b in begins if b in ranks), -1)
         self.automaton.make_automaton()
         self.split = pre_tokenizers.Split(Regex(PATTERN), "isolated")
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.fitting: dict[int, bool] = {}  # by the numbers of two tokens in one
         self.known: dict[str, bytes] = {}  # ids of words and of their pieces
 
     def fits(self, before: int, token: int) -> bool:
         """Whether ``token`` can follow ``before`` (-1: begin a piece)."""
-        pair = before, token
-        found = self.fitting.get(pair)
-        if found is None:
-            if len(self.fitting) >= REMEMBERED:
-                self.fitting.clear()
-            parts = [self.tokens[t] for t in pair if t >= 0]
-            found = self.fitting[pair] = merge_by_rank(b"".join(parts), self.ranks) == parts
+        if len(self.fitting) >= PAIRS_KNOWN:
+            self.fitting.clear()
+        parts = [self.tokens[t] for t in (before, token) if t >= 0]
+        found = self.fitting[before << 32 | token] = merge_by_rank(b"".join(parts), self.ranks) == parts
         return found
 
     def piece_ids(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        longest = [-1] * len(piece)
-        for end, (token, before_end) in self.automaton.iter(piece.decode("latin-1")):
-            longest[end - before_end] = token  # of the tokens that start here, the longest ends last
+        end, tokens, shorter, fitting = len(piece), self.tokens, self.shorter, self.fitting
+        longest = [-1] * (end + 1)
+        for last, (token, before_last) in self.automaton.iter(piece.decode("latin-1")):
+            longest[last - before_last] = token  # of the tokens that start here, the longest ends last
         ids: list[int] = []
         at, before, token = 0, -1, longest[0]
-        while at < len(piece):
+        while at < end:
             if token < 0:  # nothing fits here, so the token before was wrong
                 if not ids:
                     raise ValueError(f"no tokens spell {piece[:40]!r}")
                 token = ids.pop()
-                at -= len(self.tokens[token])
+                at -= len(tokens[token])
                 before = ids[-1] if ids else -1
-            elif self.fits(before, token):
-                ids.append(token)
-                at += len(self.tokens[token])
-                before, token = token, longest[at] if at < len(piece) else -1
-                continue
-            token = self.shorter[token]
+            else:
+                fit = fitting.get(before << 32 | token)
+                if self.fits(before, token) if fit is None else fit:
+                    ids.append(token)
+                    at += len(tokens[token])
+                    before, token = token, longest[at]
+                    continue
+            token = shorter[token]
         return ids
 
     def _remember(self, text: str, ids: bytes) -> bytes:
-        if len(self.known) >= REMEMBERED:
+        if len(self.known) >= WORDS_KNOWN:
             self.known.clear()
         if len(text) < 100:
             self.known[text] = ids
@@ -123,14 +124,17 @@ class BytePairCodec:
         known = self.known
         return self._word(first) + b"".join([known.get(w) or self._word(w) for w in (" " + w for w in words)])
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I")))
+
+@lru_cache(maxsize=2)
+def process_encoder(ranks_path: str) -> BytePairEncoder:
+    """The encoder of this Python process, so that later tasks know the words of earlier ones."""
+    return BytePairEncoder(read_ranks(ranks_path))
 
 
 @lru_cache(maxsize=2)
-def process_codec(ranks_path: str) -> BytePairCodec:
-    """The codec of this Python process, so that later tasks know the words of earlier ones."""
-    return BytePairCodec(read_ranks(ranks_path))
+def process_tokens(ranks_path: str) -> dict[int, bytes]:
+    """Bytes of every id, all that decoding needs."""
+    return {rank: token for token, rank in read_ranks(ranks_path).items()}
 
 
 def encode_text(text: Column, ranks_path: str) -> Column:
@@ -141,8 +145,8 @@ def encode_text(text: Column, ranks_path: str) -> Column:
     """
 
     def encoded(texts: pa.Array) -> pa.Array:
-        codec = process_codec(ranks_path)
-        return pa.array((codec.encode(t.as_py() or "") for t in texts), pa.binary())
+        encoder = process_encoder(ranks_path)
+        return pa.array((encoder.encode(t.as_py() or "") for t in texts), pa.binary())
 
     # Spark may repeat a deterministic function for every use of its column.
     return F.arrow_udf(encoded, "binary").asNondeterministic()(text)
@@ -152,7 +156,8 @@ def decode_ids(ids: Column, ranks_path: str) -> Column:
     """The bytes that the ids of ``encode_text`` stand for; null stays null."""
 
     def decoded(rows: pa.Array) -> pa.Array:
-        codec = process_codec(ranks_path)
-        return pa.array((None if r.as_py() is None else codec.decode(r.as_py()) for r in rows), pa.binary())
+        tokens = process_tokens(ranks_path)
+        texts = (r.is_valid and b"".join(map(tokens.__getitem__, memoryview(r.as_py()).cast("I"))) for r in rows)
+        return pa.array((t if t is not False else None for t in texts), pa.binary())
 
     return F.arrow_udf(decoded, "binary")(ids)

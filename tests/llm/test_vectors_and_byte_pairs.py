@@ -62,7 +62,7 @@ def test_small_vocabulary_with_dead_ends():
         ranks = {bytes([b]): k for k, b in enumerate(b"abc")}
         while len(ranks) < 14:
             ranks.setdefault(rng.choice(list(ranks)) + rng.choice(list(ranks)), len(ranks))
-        codec = byte_pairs.BytePairCodec(ranks)
+        codec = byte_pairs.BytePairEncoder(ranks)
         for _ in range(100):
             piece = bytes(rng.choices(b"abc", k=rng.randrange(1, 25)))
             want = [ranks[piece]] if piece in ranks else [ranks[p] for p in byte_pairs.merge_by_rank(piece, ranks)]
