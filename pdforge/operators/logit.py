@@ -9,8 +9,8 @@ continuous predictors it simply has as many rows as the data.
 
 Solver.  Every iteration is one Spark aggregation returning, per model, the
 loss, gradient and Hessian at the model's current coefficients; the driver
-then solves a k x k Newton (or, with an L1 term, proximal Newton by coordinate
-descent) step with step halving.  Many models - the candidates of a
+then solves the k x k Newton (or, with an L1 term, proximal Newton) steps of all
+models at once, with step halving.  Many models - the candidates of a
 selection round, or every penalty x fold pair of a cross-validation grid - are
 fitted in the same passes.
 
@@ -33,13 +33,20 @@ from pdforge.functions.columns import normal_two_sided_p
 
 CONST = "const"
 Z_95 = 1.959964
+# Steps that a model takes before the one that follows it starts.
+LEAD = 2
+# Rounds of coordinate descent within a step; the next step goes on where they end.
+SWEEPS = 200
+# Rows of a merged table that are worth a task.
+ROWS_PER_TASK = 20_000
 
 
 @dataclass
 class Spec:
     """One model: its predictor terms (the intercept is implicit), penalties and
     the fold it leaves out (``None``: trains on every row).  With ``earlier_only``
-    it trains on the folds before that one, and not on those after it."""
+    it trains on the folds before that one, and not on those after it.  It starts at
+    the coefficients that the model named ``follows`` has after a few steps."""
 
     name: object
     terms: list[str]
@@ -47,6 +54,7 @@ class Spec:
     l2: float = 0.0
     holdout: int | None = None
     earlier_only: bool = False
+    follows: object = None
 
     def trains_on(self, part: int) -> bool:
         return part < self.holdout if self.earlier_only else part != self.holdout
@@ -95,13 +103,12 @@ def _total(rows: DataFrame, summed: Callable[[Iterator[pa.RecordBatch]], Iterato
     return out
 
 
-def _evaluate(table: DataFrame, features: list[str], models: list[tuple[int, Spec, np.ndarray]], part_col: str | None,
-              parts: list[int]) -> dict[int, tuple[float, np.ndarray, np.ndarray, float]]:
-    """Per model id: (loss, gradient, Hessian, rows) at the given coefficients.
+def _evaluate(rows: DataFrame, k: int, models: list[tuple[int, Spec, np.ndarray]], parts: list[int]) -> dict[int, tuple[float, np.ndarray, np.ndarray, float]]:
+    """Per model id: (loss, gradient, Hessian, rows) at the given coefficients.  ``rows``
+    has the ``k`` - 1 features, _n, _y and, unless ``parts`` is empty, the part.
 
     A task adds up its rows for all models with a few matrix products, so what it
     holds and sends depends on the models and terms and not on its rows."""
-    k = len(features) + 1
     coefs = np.array([vec for _, _, vec in models])
     users = {p: np.flatnonzero([p is None or spec.trains_on(p) for _, spec, _ in models]) for p in parts or [None]}
     left, right = np.triu_indices(k)
@@ -123,8 +130,7 @@ def _evaluate(table: DataFrame, features: list[str], models: list[tuple[int, Spe
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], ["cell", "value"])
 
-    columns = [F.col(c).cast("double") for c in [*features, "_n", "_y", *([part_col] if part_col else [])]]
-    sums = _total(table.select(*columns), summed, len(models) * width)
+    sums = _total(rows, summed, len(models) * width)
     out = {}
     for (m, _, _), row in zip(models, sums.reshape(-1, width)):
         h = np.zeros((k, k))
@@ -138,39 +144,56 @@ def _penalty(b: np.ndarray, pen: np.ndarray, l1: float, l2: float) -> float:
     return l1 * float(np.abs(bp).sum()) + 0.5 * l2 * float((bp * bp).sum())
 
 
-def _direction(g, h, b, pen, l1, l2):
-    k = len(b)
-    if l1 == 0.0:
-        a = h + l2 * np.diag(pen.astype(float))
-        rhs = -(g + l2 * pen * b)
-        try:
-            return np.linalg.solve(a, rhs)
-        except np.linalg.LinAlgError:
-            return np.linalg.lstsq(a, rhs, rcond=None)[0]
-    x = b.copy()
-    for _ in range(1000):
-        biggest = 0.0
-        for j in range(k):
-            a = h[j, j] + (l2 if pen[j] else 0.0)
-            if a <= 0:
-                new = 0.0 if pen[j] else x[j]
-            else:
-                grad = g[j] + h[j] @ (x - b) + (l2 * x[j] if pen[j] else 0.0)
-                u = a * x[j] - grad
-                new = math.copysign(max(abs(u) - l1, 0.0), u) / a if pen[j] else u / a
-            biggest = max(biggest, abs(new - x[j]))
-            x[j] = new
-        if biggest <= 1e-15 * (1.0 + float(np.abs(x).max())):
+def _solve(a: np.ndarray, rhs: np.ndarray) -> np.ndarray:
+    """Solutions of many small symmetric systems; the shortest where one is singular."""
+    try:
+        return np.linalg.solve(a, rhs[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        return np.einsum("mij,mj->mi", np.linalg.pinv(a, rcond=1e-13, hermitian=True), rhs)
+
+
+def newton_steps(g: np.ndarray, h: np.ndarray, b: np.ndarray, used: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """For every model m the step d that minimises
+    g_m d + d' h_m d / 2 + l1_m |b_m + d|_1 + l2_m |b_m + d|^2 / 2 over its ``used`` terms.
+
+    The first term is the intercept, which no penalty touches.  All models with an l1
+    penalty take each step of a cyclic coordinate descent together.  Once the signs of a
+    model's coefficients are right, the rest is linear: it is solved, and the model is
+    done if that solution is the optimum."""
+    models, k = b.shape
+    penalised = np.arange(k) > 0
+    eye = np.eye(k)
+    # Unused terms get an equation of their own that keeps them at zero.
+    a = np.where(used[:, :, None] & used[:, None, :], h + (l2[:, None] * penalised)[:, :, None] * eye, eye)
+    linear = np.where(used, np.einsum("mij,mj->mi", np.where(used[:, None, :], h, 0.0), b) - g, 0.0)  # the optimum solves a x = linear - l1 sign(x)
+    x, todo = b.copy(), np.flatnonzero(l1 > 0)
+    smooth = l1 == 0
+    x[smooth] = _solve(a[smooth], linear[smooth])
+    for sweep in range(SWEEPS):
+        now, own, pull, limit = x[todo], a[todo], linear[todo], l1[todo]
+        if sweep < 5 or sweep % 5 == 0:
+            on, sign = used[todo] & (~penalised | (now != 0)), np.where(penalised, np.sign(now), 0.0)
+            exact = _solve(np.where(on[:, :, None] & on[:, None, :], own, eye), np.where(on, pull - limit[:, None] * sign, 0.0))
+            exact[~on] = 0.0
+            slope = np.einsum("mij,mj->mi", own, exact) - pull
+            near = 1e-9 * (limit + np.abs(pull).max(1))[:, None]  # a nearly singular system may have no such solution
+            solved = (np.abs(slope + limit[:, None] * sign) <= near) & (~penalised | (np.sign(exact) == sign))
+            best = np.where(on, solved, (np.abs(slope) <= limit[:, None] * (1 + 1e-12)) | ~used[todo]).all(1)
+            x[todo[best]] = exact[best]
+            todo, now, own, pull, limit = todo[~best], now[~best], own[~best], pull[~best], limit[~best]
+        if not len(todo):
             break
-        # With the signs right, the rest is linear: solve it, and stop if it is the optimum.
-        on, sign = ~pen | (x != 0), np.where(pen, np.sign(x), 0.0)
-        try:
-            exact = np.zeros(k)
-            exact[on] = np.linalg.solve((h + l2 * np.diag(pen.astype(float)))[np.ix_(on, on)], (h @ b - g - l1 * sign)[on])
-        except np.linalg.LinAlgError:
-            continue
-        if (np.sign(exact[on & pen]) == sign[on & pen]).all() and (np.abs(g + h @ (exact - b))[~on] <= l1).all():
-            return exact - b
+        slope, biggest = np.einsum("mij,mj->mi", own, now) - pull, np.zeros(len(todo))
+        for j in range(k):
+            curve = own[:, j, j]
+            u = curve * now[:, j] - slope[:, j]
+            shrunk = np.sign(u) * np.maximum(np.abs(u) - limit, 0) if j else u
+            moved = np.where(curve > 0, shrunk / np.where(curve > 0, curve, 1), 0.0 if j else now[:, j]) - now[:, j]
+            now[:, j] += moved
+            slope += own[:, :, j] * moved[:, None]
+            biggest = np.maximum(biggest, np.abs(moved))
+        x[todo] = now
+        todo = todo[biggest > 1e-12 * (1 + np.abs(now).max(1))]
     return x - b
 
 
@@ -187,9 +210,14 @@ def _is_separated(hessian: np.ndarray | None, first: np.ndarray | None) -> bool:
 
 
 def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col: str | None = None,
-             max_iter: int = 100, tol: float = 1e-12, start: dict | None = None) -> list[Fit]:
+             max_iter: int = 100, tol: float = 1e-12, settled: float = 1e-7, start: dict | None = None) -> list[Fit]:
     """Fit every spec on the compressed ``table`` (feature columns, _n, _y and
-    optionally the fold column ``part_col``)."""
+    optionally the fold column ``part_col``).
+
+    A fit ends when a step changes its objective by a share of at most ``tol`` and no
+    coefficient by more than ``settled``, relative to the largest."""
+    rows = table.select(*(F.col(c).cast("double") for c in [*features, "_n", "_y", *([part_col] if part_col else [])]))
+    rows = rows.coalesce(max(1, table.count() // ROWS_PER_TASK))
     parts = sorted(r[0] for r in table.select(part_col).distinct().collect()) if part_col else []
     index = {f: i + 1 for i, f in enumerate(features)}
     k = len(features) + 1
@@ -203,19 +231,24 @@ def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col:
         pen = np.array([t != 0 for t in terms])
         states.append(dict(m=m, spec=s, terms=terms, pen=pen, beta=beta[terms], trial=beta[terms].copy(),
                            obj=None, g=None, h=None, loss=None, d=None, step=1.0, it=0, done=False, ok=False, rows=0.0))
-    while True:
-        active = [st for st in states if not st["done"]]
-        if not active:
-            break
-        models = []
+    by_name = {st["spec"].name: st for st in states}
+    while any(not st["done"] for st in states):
+        active, models = [], []
+        for st in states:
+            ahead = None if st["it"] else by_name.get(st["spec"].follows)
+            if ahead and (ahead["done"] or ahead["it"] > LEAD):
+                st["trial"] = ahead["beta"].copy()
+            if not st["done"] and (not ahead or ahead["done"] or ahead["it"] > LEAD):
+                active.append(st)
         for st in active:
             full = np.zeros(k)
             full[st["terms"]] = st["trial"]
             models.append((st["m"], st["spec"], full))
-        stats = _evaluate(table, features, models, part_col, parts)
+        stats = _evaluate(rows, k, models, parts)
+        turning = []
         for st in active:
             s = st["spec"]
-            loss, g_full, h_full, rows = stats.get(st["m"], (0.0, np.zeros(k), np.zeros((k, k)), 0.0))
+            loss, g_full, h_full, n_rows = stats[st["m"]]
             T = st["terms"]
             g, h = g_full[T], h_full[np.ix_(T, T)]
             obj = loss + _penalty(st["trial"], st["pen"], s.l1, s.l2)
@@ -225,19 +258,14 @@ def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col:
                 prev = st["obj"]
                 st.setdefault("h_first", h)
                 moved = st["trial"] - st["beta"]
-                st.update(beta=st["trial"].copy(), obj=obj, g=g, h=h, loss=loss, rows=rows)
+                st.update(beta=st["trial"].copy(), obj=obj, g=g, h=h, loss=loss, rows=n_rows)
                 if prev is not None and abs(prev - obj) <= tol * max(1.0, abs(obj)) and \
-                        float(np.abs(moved).max(initial=0.0)) <= 1e-7 * (1.0 + float(np.abs(st["beta"]).max())):
+                        float(np.abs(moved).max(initial=0.0)) <= settled * (1.0 + float(np.abs(st["beta"]).max())):
                     st.update(done=True, ok=True)
-                    continue
-                if not s.l1 and not s.l2 and _is_separated(h, st["h_first"]):
+                elif not s.l1 and not s.l2 and _is_separated(h, st["h_first"]):
                     st.update(done=True, ok=False)
-                    continue
-                d = _direction(g, h, st["beta"], st["pen"], s.l1, s.l2)
-                if float(np.abs(d).max(initial=0.0)) <= 1e-12 * (1.0 + float(np.abs(st["beta"]).max())):
-                    st.update(done=True, ok=True)
-                    continue
-                st.update(d=d, step=1.0, trial=st["beta"] + d)
+                else:
+                    turning.append((st, g_full, h_full))
             else:
                 st["step"] *= 0.5
                 if st["step"] < 1e-6:
@@ -246,7 +274,20 @@ def fit_many(table: DataFrame, features: list[str], specs: list[Spec], part_col:
                     st.update(done=True, ok=small)
                     continue
                 st["trial"] = st["beta"] + st["step"] * st["d"]
-            if st["it"] >= max_iter:
+        if turning:
+            used, at = np.zeros((2, len(turning), k))
+            for row, (st, _, _) in enumerate(turning):
+                used[row, st["terms"]], at[row, st["terms"]] = 1, st["beta"]
+            l1, l2 = np.array([[st["spec"].l1, st["spec"].l2] for st, _, _ in turning], float).T
+            steps = newton_steps(np.array([g for _, g, _ in turning]), np.array([h for _, _, h in turning]), at, used > 0, l1, l2)
+            for (st, _, _), step in zip(turning, steps):
+                d = step[st["terms"]]
+                if float(np.abs(d).max(initial=0.0)) <= 1e-12 * (1.0 + float(np.abs(st["beta"]).max())):
+                    st.update(done=True, ok=True)
+                else:
+                    st.update(d=d, step=1.0, trial=st["beta"] + d)
+        for st in active:
+            if st["it"] >= max_iter and not st["done"]:
                 st.update(done=True, ok=False)
     fits = []
     for st in states:

@@ -392,7 +392,8 @@ def scorecard_build(spark: SparkSession, data_dir: str, predictors: list[str] |
 
     The models use all kept predictors, those of forward selection, and all of them under
     a lasso and an elastic net penalty chosen by cross-validation over loans.  ``n_terms``
-    counts the predictors with a coefficient.  Measures are null where a model has no
+    counts the predictors with a coefficient, and ``train_pseudo_r2`` shows beside the
+    test vintage's pseudo R2 how far a model is fitted to its own rows.  Measures are null where a model has no
     unique finite fit, or no variation to judge.  ``predictors`` limits the candidates."""
     s = SupervisedInputs(spark, data_dir, predictors)
     _, chosen = SEL.forward_selection(s.patterns, s.id_table, s.kept)
@@ -404,7 +405,11 @@ def scorecard_build(spark: SparkSession, data_dir: str, predictors: list[str] |
         fits.append(fit)
     n_terms = {f.spec.name: len(f.spec.terms) for f in plain}
     n_terms |= {f.spec.name: sum(f.beta[t] != 0 for t in f.spec.terms) for f in fits}
-    return _judged(s, fits, n_terms, "scorecard_build_scores")
+    n, events = s.patterns.agg(F.sum("_n"), F.sum("_y")).first()
+    null_loss = -sum(k * np.log(k / n) for k in (events, n - events) if k)
+    fitted = [(f.spec.name, float(1 - f.loss / null_loss) if null_loss else None) for f in fits]
+    judged = _judged(s, fits, n_terms, "scorecard_build_scores")
+    return judged.join(_frame(spark, fitted, "model_name string, train_pseudo_r2 double"), "model_name", "left")
 
 
 def supervised_logit_fit(spark: SparkSession, data_dir: str, predictors: list[str] | None = None) -> DataFrame:
