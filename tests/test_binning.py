@@ -1,9 +1,11 @@
 import math
+from itertools import combinations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from pdforge.operators.binning import as_card, supervised_bins
+from pdforge.operators.binning import as_card, best_cuts, information, supervised_bins
 from pdforge.operators.woe import binned_long
 from pdforge.plans.models import predictor_set_models, supervised_logit_fit
 
@@ -82,3 +84,24 @@ def test_predictor_sets_are_benchmarked_side_by_side(spark, sf01):
     assert set(got) == {"origination", "dynamic", "cluster"}
     assert got["cluster"].n_terms <= 1
     assert all(r.gini is None or -1 <= r.gini <= 1 for r in got.values())
+
+
+def test_cuts_are_the_best_of_all():
+    """Every set of cuts is tried on small random counts, some of them zero."""
+    rng = np.random.default_rng(1)
+    for _ in range(150):
+        rows = rng.integers(0, 40, rng.integers(1, 9))
+        events = rng.binomial(rows, rng.random(len(rows)) * 0.4)
+        total, total_events, min_rows = int(rows.sum()) + 10, int(events.sum()) + 2, 0.05 * rows.sum() + 4
+
+        def value(cuts):
+            n, e = np.add.reduceat(rows, cuts), np.add.reduceat(events, cuts)
+            if (n < min_rows).any() or not n.all():
+                return -np.inf
+            steps = np.diff(e / n)
+            return information(n, e, total, total_events).sum() if (steps >= 0).all() or (steps <= 0).all() else -np.inf
+
+        every = [[0, *c] for k in range(len(rows)) for c in combinations(range(1, len(rows)), k)]
+        best = max(map(value, every))
+        found = best_cuts(rows, events, min_rows, total, total_events)
+        assert found == [0] if best == -np.inf else math.isclose(value(found), best, abs_tol=1e-11)
