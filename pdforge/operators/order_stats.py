@@ -16,15 +16,23 @@ top-k rows whatever the skew of the groups.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from pdforge.functions.columns import nan_as_null
 from pdforge.sources.sinks import write_table
 
 # Largest number of distinct values one bucket should hold.
 BUCKET_ROWS = 2_000_000
+# So many groups are treated as columns of their own.
+FEW_GROUPS = 32
 # Largest lookup table joined by broadcast.
 BROADCAST_ROWS = 200_000
 
@@ -47,18 +55,22 @@ def prefix_sums(
     sum_cols: list[str],
     descending: bool = False,
     bucket_rows: int = BUCKET_ROWS,
+    largest: int | None = None,
 ) -> DataFrame:
     """For rows unique per (group, order value): adds ``<c>_before``, the sum of
     ``c`` over the group's rows that come strictly earlier in the order.
 
     Exact for any group size; the largest task handles about ``bucket_rows``
-    rows.
+    rows.  Groups are counted first, unless ``largest`` says how large they can be.
     """
     src, groups = _group_key(df, group_cols)
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    sizes = src.groupBy(*groups).count()
-    stats = sizes.agg(F.max("count").alias("m"), F.count(F.lit(1)).alias("g"), F.sum("count").alias("n")).first()
-    if (stats["m"] or 0) <= bucket_rows:
+    if small := largest is not None and largest <= bucket_rows:
+        stats = None
+    else:
+        sizes = src.groupBy(*groups).count()
+        stats = sizes.agg(F.max("count").alias("m"), F.count(F.lit(1)).alias("g"), F.sum("count").alias("n")).first()
+    if small or (stats["m"] or 0) <= bucket_rows:
         w = Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         out = src.select("*", *[F.coalesce(F.sum(c).over(w), F.lit(0)).alias(f"{c}_before") for c in sum_cols])
         return out.drop("_all") if not group_cols else out
@@ -90,44 +102,112 @@ def value_counts(values: DataFrame, group_cols: list[str], value_col: str, extra
     return values.filter(F.col(value_col).isNotNull()).groupBy(*group_cols, value_col).agg(*aggs)
 
 
-def exact_quantiles(
-    values: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probs: list[float],
-    bucket_rows: int = BUCKET_ROWS,
-) -> DataFrame:
-    """Exact quantiles with linear interpolation between order statistics.
+def _ranks(n: int, p: float) -> tuple[int, int, float]:
+    """1-based ranks of the two order statistics around share ``p`` of ``n`` values, and
+    how far between them it lies."""
+    at = (n - 1) * p
+    low = math.floor(at)
+    return low + 1, min(low + 2, n), at - low
+
 
-    For the sorted non-null values x_1..x_n of a group and share p:
+def column_quantiles(df: DataFrame, columns: dict[str, Column], probs: list[float], accuracy: int = 10_000) -> DataFrame:
+    """Exact quantiles of many columns of any length: ``column_name``, ``p``, ``n`` and ``value``.
+
+    For the sorted non-missing values x_1..x_n of a column and share p:
     h = (n - 1) p, value = x_(floor h + 1) + (h - floor h)(x_(floor h + 2) - x_(floor h + 1)).
-    Returns group columns, ``p``, ``n`` and ``value`` (one row per group and p).
+    A column without values has no rows.
+
+    A first pass sketches every column, which brackets each wanted rank by two values a
+    few ten-thousandths of the rows apart.  In the second, every task counts what lies
+    below each bracket and passes on the distinct values inside it, and nothing else.
     """
-    src, groups = _group_key(values, group_cols)
-    counts = value_counts(src, groups, value_col).persist(StorageLevel.MEMORY_AND_DISK)
-    cum = prefix_sums(counts, groups, value_col, ["_n"], bucket_rows=bucket_rows)
-    totals = counts.groupBy(*groups).agg(F.sum("_n").alias("_total"))
-    h = (F.col("_total") - 1) * F.col("p")
-    targets = (
-        totals.select(*groups, "_total", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-        .withColumn("_r1", F.floor(h).cast("bigint") + 1)
-        .withColumn("_r2", F.least(F.col("_r1") + 1, F.col("_total")))
-        .withColumn("_frac", h - F.floor(h))
-    )
-    lo, hi = F.col("_n_before"), F.col("_n_before") + F.col("_n")
-    hit1 = (lo < F.col("_r1")) & (F.col("_r1") <= hi)
-    hit2 = (lo < F.col("_r2")) & (F.col("_r2") <= hi)
-    n_targets = len(probs) * max(1, totals.count())
-    picked = cum.join(broadcast_if_small(targets, n_targets), groups).filter(hit1 | hit2)
-    x = F.col(value_col)
-    out = picked.groupBy(*groups, "p", "_total", "_frac").agg(
-        F.max(F.when(hit1, x)).alias("_x1"), F.max(F.when(hit2, x)).alias("_x2")
+    values = df.select(*(nan_as_null(c.cast("double")).alias(f"c{k}") for k, c in enumerate(columns.values())))
+    margin = 2 / accuracy
+    shares = sorted({min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)})
+    sketch = values.agg(*(f(c) for c in values.columns for f in (F.count, lambda c: F.percentile_approx(c, shares, accuracy)))).first()
+    brackets: dict[tuple[int, float, float], int] = {}
+    targets = []
+    for k, name in enumerate(columns):
+        n, found = sketch[2 * k], dict(zip(shares, sketch[2 * k + 1] or []))
+        for p in probs if n else []:
+            # Few values are all passed on; of many, the sketch is off by half the margin at most.
+            many = n > 10 * accuracy
+            low = found[max(p - margin, 0.0)] if many and p > margin else -math.inf
+            high = found[min(p + margin, 1.0)] if many and p < 1 - margin else math.inf
+            cell = brackets.setdefault((k, low, high), len(brackets))
+            targets.append((cell, name, float(p), n, *_ranks(n, p)))
+
+    def inside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        below = np.zeros(len(brackets), np.int64)
+        for batch in batches:
+            cells, kept, counts = [], [], []
+            ordered = [np.sort(c.drop_null().to_numpy(zero_copy_only=False)) for c in batch.columns]
+            for (k, low, high), cell in brackets.items():
+                start, end = np.searchsorted(ordered[k], low), np.searchsorted(ordered[k], high, "right")
+                below[cell] += start
+                distinct, n = np.unique(ordered[k][start:end], return_counts=True)
+                cells.append(np.full(len(n), cell, np.int32))
+                kept.append(distinct)
+                counts.append(n)
+            if cells:
+                yield pa.record_batch([pa.array(np.concatenate(x)) for x in (cells, kept, counts)], ["cell", "value", "_n"])
+        nothing = pa.nulls(len(below), pa.float64())
+        yield pa.record_batch([pa.array(np.arange(len(below), dtype=np.int32)), nothing, pa.array(below)], ["cell", "value", "_n"])
+
+    counts = values.mapInArrow(inside, "cell int, value double, _n long").groupBy("cell", "value").agg(F.sum("_n").alias("_n"))
+    # What lies below a bracket has no value and so comes first.
+    most = max([10 * accuracy, *(2 * int(margin * n) for _, _, _, n, *_ in targets)]) + 1
+    ranked = prefix_sums(counts, ["cell"], "value", ["_n"], largest=most).where(F.col("value").isNotNull())
+    wanted = df.sparkSession.createDataFrame(targets, "cell int, column_name string, p double, n long, _r1 long, _r2 long, _frac double")
+    return _interpolated(ranked.join(F.broadcast(wanted), "cell"), ["column_name", "p", "n"], "value")
+
+
+def _interpolated(ranked: DataFrame, keys: list[str], value_col: str) -> DataFrame:
+    """``value`` per key between the values of ranks ``_r1`` and ``_r2``."""
+    low, high, x = F.col("_n_before"), F.col("_n_before") + F.col("_n"), F.col(value_col)
+    first = (low < F.col("_r1")) & (F.col("_r1") <= high)
+    second = (low < F.col("_r2")) & (F.col("_r2") <= high)
+    picked = ranked.filter(first | second).groupBy(*keys, "_frac").agg(
+        F.max(F.when(first, x)).alias("_x1"), F.max(F.when(second, x)).alias("_x2")
     )
-    value = F.when(F.col("_frac") == 0, F.col("_x1")).otherwise(
-        F.col("_x1") + F.col("_frac") * (F.col("_x2") - F.col("_x1"))
+    between = F.col("_x1") + F.col("_frac") * (F.col("_x2") - F.col("_x1"))
+    return picked.select(*keys, F.when(F.col("_frac") == 0, F.col("_x1")).otherwise(between).alias("value"))
+
+
+def exact_quantiles(
+    values: DataFrame, group_cols: list[str], value_col: str, probs: list[float], bucket_rows: int = BUCKET_ROWS
+) -> DataFrame:
+    """Exact quantiles per group, as in ``column_quantiles``: group columns, ``p``, ``n``
+    and ``value``.
+
+    A few groups are treated as so many columns, whatever their size.  Of many groups,
+    the distinct values are counted and ranked.
+    """
+    src, groups = _group_key(values.where(F.col(value_col).isNotNull()), group_cols)
+    sizes = src.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    first = sizes.limit(FEW_GROUPS + 1).collect()
+    if len(first) <= FEW_GROUPS:
+        names = {str(k): [r[g] for g in groups] for k, r in enumerate(first)}
+        own = {
+            name: F.when(reduce(and_, (F.col(g).eqNullSafe(F.lit(v)) for g, v in zip(groups, key))), F.col(value_col))
+            for name, key in names.items()
+        }
+        keyed = src.sparkSession.createDataFrame(
+            [(name, *key) for name, key in names.items()],
+            StructType([StructField("column_name", StringType()), *(StructField(f"_{g}", src.schema[g].dataType) for g in groups)]),
+        )
+        found = column_quantiles(src, own, probs).join(F.broadcast(keyed), "column_name")
+        res = found.select(*(F.col(f"_{g}").alias(g) for g in groups), "p", "n", "value")
+        return res.drop("_all") if not group_cols else res
+    ranked = prefix_sums(value_counts(src, groups, value_col), groups, value_col, ["_n"], bucket_rows=bucket_rows)
+    at = (F.col("n") - 1) * F.col("p")
+    wanted = (
+        sizes.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .withColumn("_r1", F.floor(at).cast("bigint") + 1)
+        .withColumn("_r2", F.least(F.col("_r1") + 1, F.col("n")))
+        .withColumn("_frac", at - F.floor(at))
     )
-    res = out.select(*groups, "p", F.col("_total").alias("n"), value.alias("value"))
-    return res.drop("_all") if not group_cols else res
+    return _interpolated(ranked.join(wanted, groups), [*groups, "p", "n"], value_col)
 
 
 def average_ranks(values: DataFrame, group_cols: list[str], value_col: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:

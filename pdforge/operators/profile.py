@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pdforge.functions.columns import fico_class, is_missing, nan_as_null, numeric_columns
-from pdforge.operators.order_stats import broadcast_if_small, exact_quantiles, unpivot
+from pdforge.operators.order_stats import broadcast_if_small, column_quantiles, exact_quantiles, unpivot
 
 
 def _clean(df: DataFrame, name: str):
@@ -110,7 +110,7 @@ def long_values(df: DataFrame, columns: list[str], id_cols: list[str] | None = N
 
 def quantile_table(df: DataFrame, columns: list[str], probs: list[float]) -> DataFrame:
     """Exact interpolated quantiles: column_name, p, n, value."""
-    return exact_quantiles(long_values(df, columns), ["column_name"], "value", probs)
+    return column_quantiles(df, {c: _clean(df, c) for c in columns}, probs)
 
 
 def describe(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
