@@ -247,10 +247,11 @@ def equal_width_histograms(df: DataFrame, specs: list[tuple[str, int]]) -> DataF
     )
 
 
-def box_stats(values: DataFrame, group_col: str) -> DataFrame:
+def box_stats(values: DataFrame, group_col: str, quartiles: DataFrame | None = None) -> DataFrame:
     """Box-plot statistics per group of a long (group, value) table: n, exact
-    quartiles, IQR, 1.5 IQR whiskers and outlier count."""
-    q = exact_quantiles(values, [group_col], "value", [0.25, 0.5, 0.75])
+    quartiles, IQR, 1.5 IQR whiskers and outlier count.  ``quartiles`` are those of the
+    groups, where they are known."""
+    q = quartiles or exact_quantiles(values, [group_col], "value", [0.25, 0.5, 0.75])
     wide = q.groupBy(group_col).agg(
         F.first("n").alias("n"),
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n) for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))],

@@ -113,8 +113,8 @@ def equal_width_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics for eleven columns of the feed."""
-    values = P.long_values(read_loan_months(spark, data_dir), BOX_COLUMNS)
-    return P.box_stats(values, "column_name")
+    raw = read_loan_months(spark, data_dir)
+    return P.box_stats(P.long_values(raw, BOX_COLUMNS), "column_name", P.quantile_table(raw, BOX_COLUMNS, [0.25, 0.5, 0.75]))
 
 
 def box_stats_by_fico_class(spark: SparkSession, data_dir: str) -> DataFrame:
