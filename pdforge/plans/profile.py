@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from pdforge.functions.columns import nan_as_null, numeric_columns
 from pdforge.operators import profile as P
-from pdforge.sources.panel import read_loan_months
+from pdforge.operators.densities import density_histograms, pair_densities
+from pdforge.plans.features import complete_public_rows
+from pdforge.sources.panel import current_panel, read_loan_months
 
 BOX_COLUMNS = [
     "balance_time", "LTV_orig_time", "LTV_time", "interest_rate_time", "hpi_time", "gdp_time",
@@ -131,3 +133,19 @@ def box_stats_by_fico_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def scatter_density_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     """50 x 50 binned counts of house price index against GDP growth."""
     return P.scatter_density(read_loan_months(spark, data_dir), "hpi_time", "gdp_time", 50)
+
+
+def pair_density_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50 x 50 binned counts of every pair of numeric columns, and of each with itself."""
+    raw = read_loan_months(spark, data_dir)
+    return pair_densities(raw, numeric_columns(raw), bins=50)
+
+
+def period_density_histograms(spark: SparkSession, data_dir: str, expected_period: int = 25, actual_period: int = 26) -> DataFrame:
+    """Density of every double column in two periods, on the deciles of the first."""
+    rows = complete_public_rows(current_panel(read_loan_months(spark, data_dir))).persist()
+    doubles = [c for c, t in rows.dtypes if t == "double"]
+    expected, actual = (rows.where(F.col("time") == t) for t in (expected_period, actual_period))
+    found = density_histograms(expected, actual, doubles)
+    rows.unpersist()
+    return found
