@@ -31,6 +31,8 @@ from pdforge.sources.sinks import write_table
 
 # Largest number of distinct values one bucket should hold.
 BUCKET_ROWS = 2_000_000
+# Parts of a join over which the rows of a frequent value are spread.
+SPREAD = 64
 # So many groups are treated as columns of their own.
 FEW_GROUPS = 32
 # Largest lookup table joined by broadcast.
@@ -210,14 +212,30 @@ def exact_quantiles(
     return _interpolated(ranked.join(wanted, groups), [*groups, "p", "n"], value_col)
 
 
-def average_ranks(values: DataFrame, group_cols: list[str], value_col: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Distinct (group, value) with ``rank``: the average 1-based rank of the
-    value among the group's non-null values (ties share the mean rank)."""
-    counts = value_counts(values, group_cols, value_col)
-    cum = prefix_sums(counts, group_cols, value_col, ["_n"], bucket_rows=bucket_rows)
-    return cum.select(
-        *group_cols, value_col, (F.col("_n_before") + (F.col("_n") + 1) / 2.0).alias("rank")
-    )
+def with_average_ranks(rows: DataFrame, columns: list[str], hot_rows: int = 100_000) -> DataFrame:
+    """``rows`` with every value of ``columns`` replaced by its average rank in the column;
+    missing values stay null.
+
+    Values on more than ``hot_rows`` rows, and on a thousandth of all, are spread over
+    ``SPREAD`` parts of the join that looks up the ranks, so no task gets them all.
+    There are fewer than a thousand of them.
+    """
+    out = rows.select("*", (F.pmod(F.xxhash64(*rows.columns), F.lit(SPREAD))).cast("int").alias("_own_part"))
+    for c in columns:
+        counts = value_counts(rows.select(F.col(c).alias("_value")), [], "_value")
+        ranks = write_table(
+            prefix_sums(counts, [], "_value", ["_n"]).select("_value", "_n", (F.col("_n_before") + (F.col("_n") + 1) / 2.0).alias("_rank")),
+            "value_ranks",
+        )
+        limit = max(hot_rows, (ranks.agg(F.sum("_n")).first()[0] or 0) // 1000)
+        hot = [r[0] for r in ranks.where(F.col("_n") > limit).select("_value").collect()]
+        every = F.sequence(F.lit(0), F.lit(SPREAD - 1))
+        ranks = ranks.withColumn("_part", F.explode(F.when(F.col("_value").isin(hot), every).otherwise(F.array(F.lit(0)))))
+        # Missing values find no rank, wherever they go.
+        part = F.when(F.col(c).isNull() | F.col(c).isin(hot), F.col("_own_part")).otherwise(0)
+        found = out.withColumn("_at", part).join(ranks, (F.col(c) == F.col("_value")) & (F.col("_at") == F.col("_part")), "left")
+        out = found.select(*(F.col("_rank").alias(c) if k == c else k for k in out.columns))
+    return out.drop("_own_part")
 
 
 def top_k(

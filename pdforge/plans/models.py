@@ -23,6 +23,8 @@ from pdforge.operators.logit import (
     CONST, Fit, Spec, binomial_table, classical_covariance, cluster_meat, cluster_robust_covariance, coefficient_rows,
     fit_many, has_unique_maximum, linear_predictor,
 )
+from pdforge.operators.order_stats import with_average_ranks
+from pdforge.operators.profile import pearson_matrix
 from pdforge.operators.stability import binned_stability
 from pdforge.plans.backtest import benchmark
 from pdforge.plans.features import feature_matrix, labelled, validation_sample
@@ -302,21 +304,13 @@ def validation_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman (average-rank) correlations of LTV, credit score
     and rate on the validation sample."""
-    from pdforge.operators.order_stats import average_ranks
-    from pdforge.operators.profile import pearson_matrix
-
     cols = ["LTV_time", "FICO_orig_time", "interest_rate_time"]
-    rows = validation_sample(spark, data_dir).select("id", "time", *cols).persist()
-    pear = pearson_matrix(rows, cols).withColumn("method", F.lit("pearson"))
-    ranked = rows
-    for c in cols:
-        r = average_ranks(rows.select(F.lit(c).alias("column_name"), F.col(c).alias("value")), ["column_name"], "value")
-        ranked = ranked.join(r.select(F.col("value").alias(c), F.col("rank").alias(f"r_{c}")), c, "left")
-    spear = pearson_matrix(ranked.select(*[F.col(f"r_{c}").alias(c) for c in cols]), cols).withColumn(
-        "method", F.lit("spearman")
+    rows = write_table(validation_sample(spark, data_dir).select("id", "time", *cols), "validation_sample")
+    pearson, spearman = (
+        pearson_matrix(values, cols).withColumn("method", F.lit(name))
+        for name, values in (("pearson", rows), ("spearman", with_average_ranks(rows, cols)))
     )
-    return pear.unionByName(spear).select("method", "x", "y", "r")
-
+    return pearson.unionByName(spearman).select("method", "x", "y", "r")
 
 
 NOT_PREDICTORS = {"id", "time", "TARGET", "default_time", "payoff_time", "status_time", "sample", "end_time",

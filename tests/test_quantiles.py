@@ -51,3 +51,25 @@ def test_quantiles_per_group(spark, groups):
         own = values[keys == g]
         assert n == len(own) and value == pytest.approx(np.quantile(own, p), rel=1e-12)
     assert order_stats.exact_quantiles(df, [], "v", [0.5]).first().value == pytest.approx(np.median(values))
+
+
+def test_average_ranks_of_a_frequent_value(spark):
+    """One value on nine rows of ten: its rows get their rank in many tasks."""
+    rng = np.random.default_rng(8)
+    values = np.where(rng.random(4000) < 0.9, 5.0, rng.integers(0, 12, 4000))
+    rows = [(k, None if k % 50 == 0 else float(v), float(-v)) for k, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "id long, a double, b double")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        ranked = order_stats.with_average_ranks(df, ["a", "b"], hot_rows=500)
+        got = ranked.withColumn("task", F.spark_partition_id()).toPandas().set_index("id").sort_index()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    frame = df.toPandas()
+    for c in ("a", "b"):
+        np.testing.assert_array_equal(got[c], frame[c].rank())
+    assert got.task.value_counts().max() < 1000
