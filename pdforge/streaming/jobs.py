@@ -3,9 +3,9 @@ last one and returns the current result.
 
 ``folder`` keeps what a stream has taken in and how far it got.  Call a job again with
 the same folder, from a scheduler or after a crash, and it goes on where it stopped; by
-default it starts afresh.  Reports are only ever appended, so a batch costs what it
-brings.  The newest report wins when results are read, hence late, restated and
-repeated reports need no order, and a batch that is run again changes nothing.
+default it starts afresh.  Reports are kept in buckets of loans, and a batch reads only
+those of its own loans.  The newest report wins, hence late, restated and repeated
+reports need no order, and a batch that is run again changes nothing.
 """
 
 from __future__ import annotations
@@ -23,9 +23,11 @@ from pdforge.plans.features import complete_public_rows
 from pdforge.session import new_table_path
 from pdforge.sources import tapes as TP
 from pdforge.sources.panel import current_panel, read_loan_months, read_table
+from pdforge.sources.panel_store import bucket_of, merge_deliveries
 from pdforge.sources.sinks import write_table
 
 EXPECTED_PERIOD = 25
+BUCKETS = 64
 
 
 def arriving(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,28 +46,35 @@ def take_in(stream: DataFrame, folder: str, step: Callable[[DataFrame, int], Non
 
 
 def _append(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.mode("append").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Stores ``rows`` in buckets of loans and returns all that is stored in these buckets."""
+    placed = rows.withColumn("bucket", bucket_of(BUCKETS)).repartition(F.col("bucket"), F.pmod(F.hash("id"), F.lit(8)))
+    buckets = [r.bucket for r in placed.select("bucket").distinct().collect()]
+    placed.write.mode("append").partitionBy("bucket").parquet(path)
+    stored = rows.sparkSession.read.schema(placed.schema).parquet(path)
+    return stored.where(F.col("bucket").isin(buckets)).select(*rows.columns)
 
 
 def tape_stream_ingest(spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Delivery tapes checked as they arrive and merged into the current panel.
 
-    A tape's lines must arrive together, since its first line names the columns.
-    :func:`quarantined_lines` returns the lines that failed."""
-    folder = folder or new_table_path(spark, "tape_stream")
+    A tape's lines must arrive together, since its first line names the columns.  A batch
+    rewrites the part of the panel that holds its loans, and a batch that is run again
+    merges no file twice.  :func:`quarantined_lines` returns the lines that failed."""
+    folder, feed = folder or new_table_path(spark, "tape_stream"), read_loan_months(spark, data_dir)
 
-    def check(lines: DataFrame, _: int) -> None:
-        TP.check_lines(lines).write.mode("append").parquet(f"{folder}/lines")
+    def merge(lines: DataFrame, _: int) -> None:
+        checked = write_table(TP.check_lines(lines), "tape_batch")
+        merge_deliveries(feed, TP.parsed_rows(checked), f"{folder}/panel")
+        checked.where("reason IS NOT NULL").write.mode("append").parquet(f"{folder}/rejected")
 
-    take_in(arriving(spark, data_dir, "tape_lines", files_per_batch), folder, check)
-    rows = TP.parsed_rows(spark.read.parquet(f"{folder}/lines"))
-    return write_table(TP.upsert(read_loan_months(spark, data_dir), rows), "panel")
+    take_in(arriving(spark, data_dir, "tape_lines", files_per_batch), folder, merge)
+    nothing = TP.parsed_rows(TP.check_lines(read_table(spark, data_dir, "tape_lines").limit(0)))
+    return merge_deliveries(feed, nothing, f"{folder}/panel")
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that :func:`tape_stream_ingest` has rejected so far, each once."""
-    return TP.quarantined(spark.read.parquet(f"{folder}/lines")).dropDuplicates(["line_id"])
+    return TP.quarantined(spark.read.parquet(f"{folder}/rejected")).dropDuplicates(["line_id"])
 
 
 def stream_label_maturation(spark: SparkSession, data_dir: str, folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
