@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from pdforge.operators import discrimination as D
 from pdforge.operators.calibration import calibration_table as _calibration
+from pdforge.operators.model_differences import gini_differences
 from pdforge.operators.stability import psi
 from pdforge.sources.backtest import outcome_records, read_backtest, scored_records
 from pdforge.sources.sinks import write_table
@@ -25,6 +26,12 @@ def auc_gini(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.auc(_records(spark, data_dir), ["model_name"], "pd", "outcome")
 
 
+def model_gini_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini difference of every pair of models on the same loan-months, with a
+    loan-clustered confidence interval."""
+    return gini_differences(_records(spark, data_dir))
+
+
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-pass approximate AUC and Gini per model (scores on a fine grid)."""
     return D.approx_auc(_records(spark, data_dir), ["model_name"], "pd", "outcome")

@@ -8,7 +8,7 @@ from pdforge.operators.vintages import walk_forward
 from pdforge.plans import reference_sql, vintages
 
 
-@pytest.mark.parametrize("job", [vintages.vintage_curves, vintages.scorecard_backtest])
+@pytest.mark.parametrize("job", [vintages.vintage_curves, vintages.scorecard_backtest, vintages.lifetime_pd_curve])
 def test_jobs_match_reference_sql(spark, sf001, odd, job):
     for folder in (sf001, odd):
         assert_same_rows(job(spark, folder), reference_sql(job.__name__), folder)
