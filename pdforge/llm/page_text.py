@@ -41,12 +41,18 @@ PATH_WORDS = (
     "ad ads advert advertisement article banner body byline comment comments complementary consent content cookie "
     "disclaimer discussion entry footer gdpr header hero main masthead menu modal nav navbar navigation newsletter notice "
     "page popup post promo related reply replies responses share sidebar signup site social sponsor sponsored story "
-    "subscribe text widget wrapper"
+    "subscribe text widget wrapper "
+    # These say how a page is laid out, as in "page-wrapper has-sidebar".
+    "column container has inner layout left no outer right row single template theme with without"
 ).split()
+SECTION_TAGS = frozenset("article aside dialog footer form header main nav".split())
 WORD_CELLS = 32
 PATH = {name: k for k, name in enumerate([*PATH_TAGS, *("." + w for w in PATH_WORDS)])}
-INPUTS = len(PATH) + WORD_CELLS + 4
+# The path is seen twice: from the nearest section on, and above it.
+INPUTS = 2 * len(PATH) + WORD_CELLS + 5
 UNITS = 16
+# Blocks of a page, and of all pages read together, that are held as vectors at once.
+STRETCH = 16_384
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)"""
@@ -58,12 +64,22 @@ _NAME_WORD = re.compile(r"[a-z]+")
 
 
 class Block(NamedTuple):
-    """Text of a block, the path above it as places in ``PATH``, and how many of its
-    characters are links."""
+    """Text of a block, the path above it as places in the input, how many of its
+    characters are links, and the share of the page's text in the nearest section."""
 
     text: str
     path: frozenset[int]
     linked: int
+    share: float
+
+
+class Level(NamedTuple):
+    """An open element: marks from its section on, marks above that, and the section."""
+
+    tag: str
+    near: frozenset[int]
+    above: frozenset[int]
+    section: int
 
 
 def _marks(tag: str, rest: str) -> frozenset[int]:
@@ -105,10 +121,11 @@ def _is_empty(tag: str, rest: str) -> bool:
 def leaf_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, character references decoded and white
     space collapsed.  Unclosed and cut-off markup is tolerated."""
-    out: list[Block] = []
-    stack: list[tuple[str, frozenset[int]]] = []
+    out: list[tuple[str, Level, int]] = []
+    page = Level("", frozenset(), frozenset(), 0)
+    stack: list[Level] = []
     parts: list[str] = []
-    path: frozenset[int] = frozenset()
+    within = [0]  # the section around each section
     linked = links = at = 0
     hidden: dict[int, int] | None = None
 
@@ -116,7 +133,7 @@ def leaf_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(entities.unescape("".join(parts)).split())
         if text:
-            out.append(Block(text, path, linked))
+            out.append((text, stack[-1] if stack else page, linked))
         parts.clear()
         linked = 0
 
@@ -143,29 +160,42 @@ def leaf_blocks(html: str) -> list[Block]:
         elif tag in BLOCK_TAGS:
             end_block()
             if m["close"]:
-                depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
+                depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k].tag == tag), None)
                 if depth is not None:
                     del stack[depth:]
             else:
-                while stack and stack[-1][0] in CLOSED_BY.get(tag, ()):
+                while stack and stack[-1].tag in CLOSED_BY.get(tag, ()):
                     stack.pop()
                 if tag not in VOID_TAGS:
-                    above = stack[-1][1] if stack else frozenset()
-                    stack.append((tag, above | _marks(tag, m["rest"])))
-            path = stack[-1][1] if stack else frozenset()
+                    around, marks = stack[-1] if stack else page, _marks(tag, m["rest"])
+                    if tag in SECTION_TAGS or any(k >= len(PATH_TAGS) for k in marks):
+                        within.append(around.section)
+                        stack.append(Level(tag, marks, around.above | around.near, len(within) - 1))
+                    else:
+                        stack.append(Level(tag, around.near | marks, around.above, around.section))
     end_block()
-    return out
-
-
-def block_vectors(blocks: list[Block]) -> np.ndarray:
-    """Input of the labeller: tag path, hashed words, length, share of links, place."""
-    out = np.zeros((len(blocks), INPUTS), np.float32)
-    for k, block in enumerate(blocks):
+    held = [0] * len(within)
+    for text, level, _ in out:
+        held[level.section] += len(text)
+    for section in range(len(within) - 1, 0, -1):  # inner sections come later
+        held[within[section]] += held[section]
+    return [
+        Block(text, level.near | {len(PATH) + k for k in level.above}, linked, held[level.section] / held[0]) for text, level, linked in out
+    ]
+
+
+def block_vectors(blocks: list[Block], low: int = 0, high: int | None = None) -> np.ndarray:
+    """Input of the labeller for blocks ``low`` to ``high`` of a page: tag path, hashed
+    words, length, share of links, share of the section, place."""
+    part = blocks[low:high]
+    out = np.zeros((len(part), INPUTS), np.float32)
+    for k, block in enumerate(part):
         out[k, list(block.path)] = 1
         words = block.text.lower().encode().split()
         cells = np.bincount([zlib.crc32(w) % WORD_CELLS for w in words], minlength=WORD_CELLS)
-        out[k, len(PATH) : len(PATH) + WORD_CELLS] = cells / len(words)
-        out[k, -4:] = np.log1p(len(words)) / 5, block.linked / len(block.text), k / len(blocks), k == 0
+        out[k, 2 * len(PATH) : 2 * len(PATH) + WORD_CELLS] = cells / len(words)
+        place = low + k
+        out[k, -5:] = np.log1p(len(words)) / 5, block.linked / len(block.text), block.share, place / len(blocks), place == 0
     return out
 
 
@@ -183,10 +213,10 @@ class Lstm:
             np.repeat(np.array([0, 1, 0, 0], np.float32), UNITS),  # remembers at first
         ]
 
-    def forward(self, x: np.ndarray, there: np.ndarray, keep: bool = False) -> np.ndarray:
+    def forward(self, x: np.ndarray, there: np.ndarray, keep: bool = False, state: tuple | None = None) -> np.ndarray:
         w, u, b = self.weights
         given, (steps, pages) = x @ w + b, there.shape
-        h = c = np.zeros((pages, UNITS), np.float32)
+        h, c = state or np.zeros((2, pages, UNITS), np.float32)
         out, self.kept = np.zeros((steps, pages, UNITS), np.float32), []
         for t in range(steps):
             z = given[t] + h @ u
@@ -194,11 +224,12 @@ class Lstm:
             g, on = np.tanh(z[:, 3 * UNITS :]), there[t][:, None]
             # Padding lies at one end; the state stays as it is there.
             new = np.where(on, f * c + i * g, c)
-            state = np.tanh(new)
+            shown = np.tanh(new)
             if keep:
-                self.kept.append((h, c, i, f, o, g, state, on))
-            c, h = new, np.where(on, o * state, h)
+                self.kept.append((h, c, i, f, o, g, shown, on))
+            c, h = new, np.where(on, o * shown, h)
             out[t] = h
+        self.state = h, c
         return out
 
     def backward(self, x: np.ndarray, slope: np.ndarray) -> list[np.ndarray]:
@@ -244,6 +275,17 @@ class BlockLabeller:
         chance = _sigmoid(self._states(x, there) @ self.out[0] + self.out[1])
         return [chance[: len(p), k] for k, p in enumerate(pages)]
 
+    def chance_in_stretches(self, blocks: list[Block]) -> np.ndarray:
+        """The same for one long page, of which it holds the vectors of one stretch at a time."""
+        total, starts = np.full(len(blocks), self.out[1][0]), range(0, len(blocks), STRETCH)
+        for reader, weight, turn in ((self.ahead, self.out[0][:UNITS], 1), (self.back, self.out[0][UNITS:], -1)):
+            state = None
+            for low in starts[::turn]:
+                x = block_vectors(blocks, low, low + STRETCH)[::turn, None]
+                total[low : low + len(x)] += (reader.forward(x, np.ones((len(x), 1), bool), state=state)[:, 0] @ weight)[::turn]
+                state = reader.state
+        return _sigmoid(total)
+
     def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], rounds: int = 10, batch: int = 32, rate: float = 0.01) -> BlockLabeller:
         weights = [*self.ahead.weights, *self.back.weights, *self.out]
         first, second, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
@@ -320,14 +362,32 @@ def invented_page(rng: np.random.Generator, known_words: np.ndarray) -> tuple[st
             parts.append(block(pick("p", "p", "p", "p", "h2", "li", "blockquote", "pre"), words(1, pick(4, 30, 120)), 1))
             if rng.random() < 0.04:
                 parts.append(pick(advert, side, notice)())
-        return pick("<article>{}</article>", "<article>{}</article>", "<main>{}</main>", '<div class="content">{}</div>', '<div id="post" class="entry">{}</div>', '<div class="story-body">{}</div>', '<main><article class="post">{}</article></main>', "<div>{}</div>").format("".join(parts))
-
+        return pick("<article>{}</article>", "<article>{}</article>", "<main>{}</main>", '<div class="content">{}</div>', '<div id="post" class="entry">{}</div>', '<div class="story-body">{}</div>', '<main><article class="post">{}</article></main>', "<div>{}</div>", "{}").format("".join(parts))
+
+    def layout(inner: str) -> str:
+        # Wrappers are named after what they hold, or what stands beside it.
+        name = f"{pick('page', 'site', 'content', 'main', 'outer', 'post', 'inner', 'single')}{pick('-', '_', ' ')}{pick('wrapper', 'container', 'layout', 'template', 'row', 'inner')}"
+        part = pick("sidebar", "comments", "header", "footer", "menu", "nav", "ads", "related", "banner", "widget", "newsletter", "share")
+        extra = pick("", f" {pick('has', 'with', 'no', 'without')}-{part}", f" {pick('has', 'with')}-{part}", f" {part}-{pick('left', 'right')} layout")
+        return f'<{pick("div", "div", "section", "main")} class="{name}{extra}">{inner}</div>'
+
+    if rng.random() < 0.12:  # nothing but an article, or some text
+        labels.clear()
+        bare = pick(words(1, 200), "", "")
+        if bare:
+            labels.append(1)
+        else:
+            bare = "".join(block(pick("p", "p", "div", "h1"), words(1, 80), 1) for _ in range(rng.integers(1, 5)))
+        return pick("{}", "<html><body>{}</body></html>", "<body>{}</body>").format(layout(bare) if rng.random() < 0.3 else bare), labels
     head = lambda: aside("<header>{}</header>", '<div class="site-header">{}</div>', '<div id="masthead">{}</div>')
     foot = lambda: aside("<footer>{}</footer>", '<div class="footer">{}</div>', '<div id="site-footer">{}</div>')
     before = [part() for part in (head, menu, notice, advert, side) if rng.random() < 0.5]
     body = article()
+    inside = rng.integers(0, 4)  # how much a wrapper takes in: nothing, the article, what follows too, or all
+    body = layout(body) if inside == 1 or rng.random() < 0.2 else body
     after = [part() for part in (comments, side, advert, notice, foot) if rng.random() < 0.5]
-    return f"<html><body>{''.join(before)}{body}{''.join(after)}</body></html>", labels
+    page = f"{''.join(before)}{layout(body + ''.join(after))}" if inside == 2 else f"{''.join(before)}{body}{''.join(after)}"
+    return f"<html><body>{layout(page) if inside == 3 else page}</body></html>", labels
 
 
 def fit_labeller(pages: int = 800, seed: int = 0) -> BlockLabeller:
@@ -341,15 +401,21 @@ def fit_labeller(pages: int = 800, seed: int = 0) -> BlockLabeller:
     return BlockLabeller(seed).fit(vectors, known)
 
 
-def main_texts(pages: list[str | None], labeller: BlockLabeller, at_once: int = 64) -> list[str]:
+def main_texts(pages: list[str | None], labeller: BlockLabeller) -> list[str]:
     """Article text of each page, one line per block; empty if it has none."""
     blocks = [leaf_blocks(p or "") for p in pages]
     out = [""] * len(pages)
     # Pages of similar length share a batch, so little of it is padding.
-    order = sorted((k for k, b in enumerate(blocks) if b), key=lambda k: len(blocks[k]))
-    for at in range(0, len(order), at_once):
-        chosen = order[at : at + at_once]
-        for k, chance in zip(chosen, labeller.chance([block_vectors(blocks[k]) for k in chosen])):
+    order = sorted((k for k, b in enumerate(blocks) if b), key=lambda k: len(blocks[k]), reverse=True)
+    while order:
+        longest = len(blocks[order[0]])
+        together = max(1, min(64, STRETCH // longest))
+        chosen, order = order[:together], order[together:]
+        if longest > STRETCH:
+            chances = [labeller.chance_in_stretches(blocks[chosen[0]])]
+        else:
+            chances = labeller.chance([block_vectors(blocks[k]) for k in chosen])
+        for k, chance in zip(chosen, chances):
             out[k] = "\n".join(b.text for b, c in zip(blocks[k], chance) if c >= 0.5)
     return out
 
