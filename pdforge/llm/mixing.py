@@ -102,6 +102,9 @@ def mixture_plan(
             break
     nearer = (F.col("left") * 2 > F.col("words")).cast("long")
     cut = F.when(F.col("words").isNull(), F.col("cut")).otherwise(F.col("cut") + nearer)
+    # Whole rounds that meet the target leave nothing for a last one, not even texts without words.
+    met = (F.col("source_size") > 0) & (F.col("target") == F.col("rounds") * F.col("source_size"))
+    cut = F.when(met, F.lit(-(1 << 63))).otherwise(cut)
     return plan.select("source", "source_size", "target", "rounds", "shift", cut.alias("cut")), sizes
 
 
@@ -124,7 +127,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: floa
     Rows equal in id and text are taken alike.  The same input gives the same mix.
     """
     plan, _ = mixture_plan(docs, weights, share, most)
-    marked = docs.select(*docs.columns, document_hash().alias("_hash"))
-    taken = with_copies(marked, plan, F.col("_hash")).where("copies > 0")
-    repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    # The columns of ``docs`` travel in one, so none can clash with those of the plan.
+    marked = docs.select(F.struct("*").alias("row"), "source", document_hash().alias("hash"))
+    taken = with_copies(marked, plan, F.col("hash")).where("copies > 0")
+    repeated = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select("row.*")

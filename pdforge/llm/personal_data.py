@@ -233,12 +233,17 @@ def finder(model: PersonalDataModel) -> Callable[[list[str | None]], list[list[S
         if proposed:
             chance = model.trees.chance(np.array([features(texts[k], span) for k, span in proposed], float))
             chosen: dict[int, list[Span]] = {}
+            taken: dict[int, bytearray] = {}  # by text, 1 for every character of a span
             for n in np.argsort(-chance, kind="stable"):
                 k, span = proposed[n]
                 if chance[n] >= model.thresholds[span.kind]:
-                    taken = out[k] + chosen.setdefault(k, [])
-                    if not any(s.start < span.end and span.start < s.end for s in taken):
-                        chosen[k].append(span)
+                    if k not in taken:
+                        taken[k] = bytearray(len(texts[k]))
+                        for s in out[k]:
+                            taken[k][s.start : s.end] = b"\1" * (s.end - s.start)
+                    if 1 not in taken[k][span.start : span.end]:
+                        taken[k][span.start : span.end] = b"\1" * (span.end - span.start)
+                        chosen.setdefault(k, []).append(span)
             for k, spans in chosen.items():
                 out[k] += sorted(spans, key=lambda s: (JUDGED.index(s.kind), s.start))
         return out

@@ -77,21 +77,27 @@ def place_on_ring(rows: DataFrame, key: str, shards: int, slack: float = 0.0) ->
 
     With ``slack`` 0 row counts differ by at most one between shards.  A larger
     slack lets each shard hold that share more than the mean, and fewer keys leave
-    the shard that the ring gives them.  Rows without a key share one ring
+    the shard that the ring gives them.  Columns of ``rows`` with these names are
+    replaced.  The place of a key doesn't depend on how the table is split, unless its
+    cell of the ring holds more than ``CELL_ROWS`` rows.  Rows without a key share one ring
     position, as do rows that repeat a key; they spread over shards like any other
     crowded cell.  An empty table stays empty.
     """
+    # The columns of ``rows`` travel in one, so none can clash with those used here.
+    kept = [F.col(f"row.`{c}`") for c in rows.columns if c not in ("shard", "slot")]
     placed = write_table(
-        rows.withColumns({
-            "_cell": F.shiftrightunsigned(F.xxhash64(key), 64 - CELL_BITS).cast("int"),
-            "_row": F.monotonically_increasing_id(),
-        }),
+        rows.select(
+            F.struct("*").alias("row"),
+            F.xxhash64(key).alias("_hash"),
+            F.shiftrightunsigned(F.xxhash64(key), 64 - CELL_BITS).cast("int").alias("_cell"),
+            F.monotonically_increasing_id().alias("_row"),
+        ),
         "ring_rows",
     )
     counts = {r["_cell"]: r["count"] for r in placed.groupBy("_cell").count().collect()}
     total = sum(counts.values())
     if not total:
-        return placed.select(*rows.columns, F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
+        return placed.select(*kept, F.lit(0).alias("shard"), F.lit(0).cast("long").alias("slot"))
     even = [total // shards + (s < total % shards) for s in range(shards)]
     segments = deal_cells(counts, [int(np.ceil(n * (1 + slack))) for n in even])
     parts = _small_table(rows, [(c, -(-n // CELL_ROWS)) for c, n in counts.items()], "_cell int, parts int")
@@ -102,12 +108,12 @@ def place_on_ring(rows: DataFrame, key: str, shards: int, slack: float = 0.0) ->
         cut.groupBy("_cell", "_part").count()
         .select("_cell", "_part", F.coalesce(F.sum("count").over(by_part), F.lit(0)).alias("_before"))
     )
-    number = F.row_number().over(Window.partitionBy("_cell", "_part").orderBy("_row")) - 1
+    number = F.row_number().over(Window.partitionBy("_cell", "_part").orderBy("_hash", "_row")) - 1
     numbered = cut.withColumn("_number", number).join(before, ["_cell", "_part"]).withColumn(
         "_number", F.col("_number") + F.col("_before")
     )
     dealt = _small_table(rows, segments, "cell int, first long, last long, shard int, slot long")
     inside = (F.col("_cell") == F.col("cell")) & F.col("_number").between(F.col("first"), F.col("last"))
     return numbered.join(F.broadcast(dealt), inside).select(
-        *rows.columns, "shard", (F.col("slot") + F.col("_number") - F.col("first")).alias("slot")
+        *kept, "shard", (F.col("slot") + F.col("_number") - F.col("first")).alias("slot")
     )

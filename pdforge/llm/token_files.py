@@ -5,7 +5,7 @@ without gaps into sequences of one fixed length.  A file holds record batches
 with these columns:
 
 * ``tokens``: fixed-size list of unsigned integers, the sequence;
-* ``mask``: fixed-size list of booleans, false on padding (only a file's last
+* ``mask``: fixed-size list of bytes, 1 for tokens and 0 for padding (only a file's last
   sequence has any);
 * ``ends`` and ``doc_ids``: positions in the sequence where a document ends, and
   the ids of those documents.
@@ -95,7 +95,7 @@ def task_encoder(tokenizer_path: str) -> WordEncoder:
 def _schema(length: int, dtype: str) -> pa.Schema:
     return pa.schema({
         "tokens": pa.list_(pa.from_numpy_dtype(np.dtype(dtype)), length),
-        "mask": pa.list_(pa.bool_(), length),
+        "mask": pa.list_(pa.uint8(), length),
         "ends": pa.list_(pa.int32()),
         "doc_ids": pa.list_(pa.int64()),
     })
@@ -134,7 +134,7 @@ class SequenceWriter:
             offsets = np.searchsorted(ends[lo:hi], (at + np.arange(size + 1)) * self.length).astype(np.int32)
             self.file.write_batch(pa.record_batch([
                 pa.FixedSizeListArray.from_arrays(pa.array(flat), self.length),
-                pa.FixedSizeListArray.from_arrays(pa.array(np.arange(len(flat)) < len(part)), self.length),
+                pa.FixedSizeListArray.from_arrays(pa.array((np.arange(len(flat)) < len(part)).astype(np.uint8)), self.length),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array((ends[lo:hi] % self.length).astype(np.int32))),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(self.doc_ids[lo:hi], pa.int64())),
             ], schema=_schema(self.length, self.dtype)))
@@ -210,7 +210,7 @@ def documents_in(path: str) -> Iterator[tuple[int | None, int, int]]:
         batch = reader.get_batch(k)
         length = batch.schema.field("tokens").type.list_size
         ids = batch.column("tokens").flatten().to_numpy()
-        used = int(np.count_nonzero(batch.column("mask").flatten().to_numpy(zero_copy_only=False)))
+        used = int(np.count_nonzero(batch.column("mask").flatten().to_numpy()))
         ends = batch.column("ends")
         rows = np.repeat(np.arange(len(batch)), np.diff(ends.offsets.to_numpy()))
         at = 0
