@@ -27,7 +27,7 @@ from tokenizers import Regex, pre_tokenizers
 # Text is cut into the matches of this pattern, and each is encoded separately.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words, and pairs of tokens, that a Python process remembers before it starts afresh.
-WORDS_KNOWN = 250_000
+WORDS_KNOWN = 400_000
 PAIRS_KNOWN = 600_000
 _WORD_START = regex.compile(r" (?=\S)")
 _UNEVEN = regex.compile(r" (?:\s|\Z)")
@@ -41,12 +41,15 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def merge_by_rank(piece: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The merges replayed one by one: always the pair of lowest rank, the leftmost of equals."""
-    parts = [piece[k : k + 1] for k in range(len(piece))]
-    while len(parts) > 1:
-        rank, at = min((ranks.get(a + b, len(ranks)), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-        if rank == len(ranks):
-            break
+    parts, never = [piece[k : k + 1] for k in range(len(piece))], len(ranks)
+    pairs = [ranks.get(a + b, never) for a, b in zip(parts, parts[1:])]
+    while pairs and (lowest := min(pairs)) < never:
+        at = pairs.index(lowest)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        del pairs[at]
+        for k in (at - 1, at):
+            if 0 <= k < len(pairs):
+                pairs[k] = ranks.get(parts[k] + parts[k + 1], never)
     return parts
 
 
@@ -111,10 +114,19 @@ class BytePairEncoder:
     def _piece(self, piece: str) -> bytes:
         return self.known.get(piece) or self._remember(piece, array("I", self.piece_ids(piece.encode())).tobytes())
 
+    def _pieces(self, word: str) -> list[str]:
+        """The matches of the pattern in a word, which may begin with a space."""
+        letters = word[1:] if word[0] == " " else word
+        if letters.isalpha():
+            return [word]
+        if letters[-1:] in ".,;:!?" and letters[:-1].isalpha():
+            return [word[:-1], word[-1]]
+        return [piece for piece, _ in self.split.pre_tokenize_str(word)]
+
     def _word(self, word: str) -> bytes:
         if word in self.known or not word:
             return self.known.get(word, b"")
-        pieces = [piece for piece, _ in self.split.pre_tokenize_str(word)]
+        pieces = self._pieces(word)
         return self._piece(word) if len(pieces) == 1 else self._remember(word, b"".join(map(self._piece, pieces)))
 
     def encode(self, text: str) -> bytes:
