@@ -67,41 +67,47 @@ class BytePairEncoder:
             self.shorter[rank] = next((ranks[b] for b in begins if b in ranks), -1)
         self.automaton.make_automaton()
         self.split = pre_tokenizers.Split(Regex(PATTERN), "isolated")
-        self.fitting: dict[int, bool] = {}  # by the numbers of two tokens in one
+        self.follows: dict[int, int] = {}  # what ``fitting`` has found, by both its tokens
         self.known: dict[str, bytes] = {}  # ids of words and of their pieces
 
-    def fits(self, before: int, token: int) -> bool:
-        """Whether ``token`` can follow ``before`` (-1: begin a piece)."""
-        if len(self.fitting) >= PAIRS_KNOWN:
-            self.fitting.clear()
-        parts = [self.tokens[t] for t in (before, token) if t >= 0]
-        found = self.fitting[before << 32 | token] = merge_by_rank(b"".join(parts), self.ranks) == parts
+    def fitting(self, before: int, token: int) -> int:
+        """The longest token that can follow ``before`` (-1: begin a piece), of ``token``
+        and those that begin it; -1 if none can."""
+        if token < 0:
+            return -1
+        found = self.follows.get(before << 32 | token)
+        if found is None:
+            parts = [self.tokens[t] for t in (before, token) if t >= 0]
+            fits = merge_by_rank(b"".join(parts), self.ranks) == parts
+            found = token if fits else self.fitting(before, self.shorter[token])
+            if len(self.follows) >= PAIRS_KNOWN:
+                self.follows.clear()
+            self.follows[before << 32 | token] = found
         return found
 
     def piece_ids(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
             return [self.ranks[piece]]
-        end, tokens, shorter, fitting = len(piece), self.tokens, self.shorter, self.fitting
+        end, tokens, follows = len(piece), self.tokens, self.follows
         longest = [-1] * (end + 1)
         for last, (token, before_last) in self.automaton.iter(piece.decode("latin-1")):
             longest[last - before_last] = token  # of the tokens that start here, the longest ends last
         ids: list[int] = []
         at, before, token = 0, -1, longest[0]
         while at < end:
-            if token < 0:  # nothing fits here, so the token before was wrong
-                if not ids:
-                    raise ValueError(f"no tokens spell {piece[:40]!r}")
-                token = ids.pop()
-                at -= len(tokens[token])
+            found = follows.get(before << 32 | token)
+            if found is None:
+                found = self.fitting(before, token)
+            if found >= 0:
+                ids.append(found)
+                at += len(tokens[found])
+                before, token = found, longest[at]
+            elif ids:  # nothing fits here, so the token before was wrong
+                token = self.shorter[ids[-1]]
+                at -= len(tokens[ids.pop()])
                 before = ids[-1] if ids else -1
             else:
-                fit = fitting.get(before << 32 | token)
-                if self.fits(before, token) if fit is None else fit:
-                    ids.append(token)
-                    at += len(tokens[token])
-                    before, token = token, longest[at]
-                    continue
-            token = shorter[token]
+                raise ValueError(f"no tokens spell {piece[:40]!r}")
         return ids
 
     def _remember(self, text: str, ids: bytes) -> bytes:
