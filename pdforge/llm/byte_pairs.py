@@ -27,8 +27,8 @@ from tokenizers import Regex, pre_tokenizers
 # Text is cut into the matches of this pattern, and each is encoded separately.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words, and pairs of tokens, that a Python process remembers before it starts afresh.
-WORDS_KNOWN = 400_000
-PAIRS_KNOWN = 600_000
+WORDS_KNOWN = 150_000
+PAIRS_KNOWN = 400_000
 _WORD_START = regex.compile(r" (?=\S)")
 _UNEVEN = regex.compile(r" (?:\s|\Z)")
 
