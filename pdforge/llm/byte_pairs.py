@@ -27,7 +27,7 @@ from tokenizers import Regex, pre_tokenizers
 # Text is cut into the matches of this pattern, and each is encoded separately.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Words, and pairs of tokens, that a Python process remembers before it starts afresh.
-WORDS_KNOWN = 150_000
+WORDS_KNOWN = 300_000
 PAIRS_KNOWN = 400_000
 _WORD_START = regex.compile(r" (?=\S)")
 _UNEVEN = regex.compile(r" (?:\s|\Z)")
@@ -170,12 +170,28 @@ def encode_text(text: Column, ranks_path: str) -> Column:
     return F.arrow_udf(encoded, "binary").asNondeterministic()(text)
 
 
+def _spelled(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, memoryview(ids).cast("I")))
+
+
 def decode_ids(ids: Column, ranks_path: str) -> Column:
     """The bytes that the ids of ``encode_text`` stand for; null stays null."""
 
     def decoded(rows: pa.Array) -> pa.Array:
         tokens = process_tokens(ranks_path)
-        texts = (r.is_valid and b"".join(map(tokens.__getitem__, memoryview(r.as_py()).cast("I"))) for r in rows)
-        return pa.array((t if t is not False else None for t in texts), pa.binary())
+        return pa.array((_spelled(r.as_py(), tokens) if r.is_valid else None for r in rows), pa.binary())
 
     return F.arrow_udf(decoded, "binary")(ids)
+
+
+def encode_and_decode(text: Column, ranks_path: str) -> Column:
+    """A struct of ``ids``, as from ``encode_text``, and ``decoded``, what these ids decode
+    to, for checks of whole corpora: one Python process does both."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = process_encoder(ranks_path)
+        ids = [encoder.encode(t.as_py() or "") for t in texts]
+        decoded = (_spelled(i, encoder.tokens) for i in ids)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "ids binary, decoded binary").asNondeterministic()(text)

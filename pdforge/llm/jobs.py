@@ -9,7 +9,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pdforge.llm.byte_pairs import decode_ids, encode_text
+from pdforge.llm.byte_pairs import encode_and_decode
 from pdforge.llm.decontaminate import find_passages
 from pdforge.llm.graph_search import nearest_neighbours, usable_vectors
 from pdforge.llm.mixing import mixture_plan, with_copies
@@ -143,12 +143,12 @@ def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None
     ``ranks_path`` defaults to ``byte_bpe_multi_50k.tiktoken`` in $TOKENIZER_DIR.
     """
     path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    ids = read_table(spark, data_dir, "documents").select("doc_id", encode_text(F.col("text"), path).alias("ids"))
-    return ids.select(
+    found = read_table(spark, data_dir, "documents").select("doc_id", encode_and_decode(F.col("text"), path).alias("found"))
+    return found.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), path), 256).alias("decoded_sha256"),
+        (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("found.ids", 256).alias("ids_sha256"),
+        F.sha2("found.decoded", 256).alias("decoded_sha256"),
     )
 
 
