@@ -12,14 +12,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pdforge.sources.sinks import write_table
@@ -36,6 +36,7 @@ STANDS_FOR = {
 }
 _DISGUISE = re.compile(r"[01345678@$!|+]+(?=[^\W_])|(?<=[^\W\d_])[0-9]")
 _REPEATED = re.compile(r"([^\W\d_])\1", re.I)
+_UNUSUAL = re.compile(rf"{_DISGUISE.pattern}|{_REPEATED.pattern}", re.I)
 _THRICE = re.compile(r"([^\W\d_])\1\1", re.I)
 _SPACED = re.compile(r"(?<![^\W_])[^\W_](?:([ .*_-])[^\W_])(?:\1[^\W_])+(?![^\W_])")
 _RUN = re.compile(r"(.)\1+")
@@ -56,6 +57,10 @@ _PARTS = re.compile(r"[^\s.,;:*_/\\-]+")
 # whole, marked by a space at the end.
 STEM_LENGTHS = range(4, 11)
 SHORT_LENGTHS = range(2, 4)
+# Strings that a task counts before it passes the counts on.
+COUNTED_AT_ONCE = 300_000
+# A telling word beginning is in so many toxic documents for each clean one.
+TELLING = 10
 
 
 def _symbol_table() -> np.ndarray:
@@ -87,12 +92,49 @@ def character_counts(docs: DataFrame) -> np.ndarray:
     return out.reshape(size, size, size)
 
 
-def word_counts(docs: DataFrame, least: int = 3, most: int = 50_000) -> dict[str, int]:
-    """The ``most`` frequent words, lower case, each with the number of texts that
-    hold it, ``least`` or more."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    found = docs.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    return {r.word: r.n for r in found.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(most).collect()}
+def text_counts(rows: DataFrame, finder: Callable[[], Callable[[str], set[str]]]) -> DataFrame:
+    """How many texts of ``rows`` (toxic, text) hold each string that a function finds
+    in them: ``n`` in all and ``clean``.  ``finder`` makes that function, once per task."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find, held = finder(), (Counter(), Counter())
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for toxic, counts in enumerate(held):
+                n = np.fromiter(counts.values(), np.int64, len(counts))
+                yield pa.record_batch([pa.array(list(counts), pa.string()), pa.array(n), pa.array(n * (1 - toxic))], ["found", "n", "clean"])
+                counts.clear()
+
+        for batch in batches:
+            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held[toxic].update(find(text.as_py() or ""))
+                if sum(map(len, held)) > COUNTED_AT_ONCE:
+                    yield from passed_on()
+        yield from passed_on()
+
+    partial = rows.select("toxic", "text").mapInArrow(counted, "found string, n long, clean long")
+    return partial.groupBy("found").agg(F.sum("n").alias("n"), F.sum("clean").alias("clean"))
+
+
+def word_counts(rows: DataFrame, least: int = 3, most: int = 50_000) -> list[Row]:
+    """The ``most`` frequent words of ``rows`` (toxic, text), lower case, that ``least``
+    texts or more hold, with their ``text_counts``."""
+    words = text_counts(rows, lambda: lambda text: set(_WORD.findall(text.lower())))
+    return words.where(F.col("n") >= least).orderBy(F.desc("n"), "found").limit(most).collect()
+
+
+class Remembered(dict):
+    """Results of a function of strings, remembered for the first ``most`` short ones."""
+
+    def __init__(self, function: Callable, most: int):
+        super().__init__()
+        self.function, self.most = function, most
+
+    def __missing__(self, text: str):
+        result = self.function(text)
+        if len(self) < self.most and len(text) <= LONGEST_WORD:
+            self[text] = result
+        return result
 
 
 class Restorer:
@@ -108,6 +150,7 @@ class Restorer:
         self.words = {w: math.log(total / n) for w, n in words.items()}
         self.beginnings = {w[:n] for w in words for n in range(len(w) + 1)}
         self.word = lru_cache(maxsize=100_000)(self._word)
+        self.parts = Remembered(lambda part: _TOKEN.sub(self._token, part) if _UNUSUAL.search(part) else part, 100_000)
 
     def spellings(self, written: str, least: int = 1) -> Iterator[tuple[float, str]]:
         """(cost, spelling) of the likeliest word behind each beginning of ``written``
@@ -175,6 +218,19 @@ class Restorer:
             words.append(text)
         return " ".join(reversed(words))
 
+    def _token(self, match: re.Match) -> str:
+        word = match[0]
+        core = word.strip("!|+.,;:?*#%&\"'()[]{}<>-_")
+        disguised = _DISGUISE.search(core)
+        if not disguised and (not _REPEATED.search(core) or core.lower() in self.words):
+            return word
+        if len(core) > LONGEST_WORD and len(_RUN.sub(r"\1", core.lower())) > LONGEST_WORD:
+            return word
+        if sum(map(str.isalpha, core)) < 2:
+            return word
+        likeliest = self.word(_LONG_RUN.sub(r"\1\1\1", core.lower()))
+        return likeliest if disguised or _THRICE.search(core) else f"{word} {likeliest}"
+
     def restore(self, text: str) -> str:
         """``text`` with its disguised words restored; all else is unchanged.
 
@@ -182,27 +238,12 @@ class Restorer:
         spelling beside the likeliest.
         """
 
-        def token(match: re.Match) -> str:
-            word = match[0]
-            core = word.strip("!|+.,;:?*#%&\"'()[]{}<>-_")
-            disguised = _DISGUISE.search(core)
-            if not disguised and (not _REPEATED.search(core) or core.lower() in self.words):
-                return word
-            if len(core) > LONGEST_WORD and len(_RUN.sub(r"\1", core.lower())) > LONGEST_WORD:
-                return word
-            if sum(map(str.isalpha, core)) < 2:
-                return word
-            likeliest = self.word(_LONG_RUN.sub(r"\1\1\1", core.lower()))
-            return likeliest if disguised or _THRICE.search(core) else f"{word} {likeliest}"
-
         def stretch(match: re.Match) -> str:
             letters = match[0].replace(match[1], "")
             return self.spaced(letters) if sum(map(str.isalpha, letters)) >= 2 else match[0]
 
         text = _SPACED.sub(stretch, text)
-        if _DISGUISE.search(text) or _REPEATED.search(text):
-            text = _TOKEN.sub(token, text)
-        return text
+        return " ".join(map(self.parts.__getitem__, text.split(" ")))
 
 
 class HiddenWords:
@@ -272,6 +313,51 @@ def _shape_table() -> np.ndarray:
 _SHAPES = _shape_table()
 
 
+# Bytes of a lower-case text as letters: look-alikes as one, all others left out.
+_PLAIN = bytes(c if c < 128 else 0 for c in _SHAPES[:256].tolist())
+_LEFT_OUT = bytes(c for c in range(256) if not chr(_PLAIN[c]).isalpha())
+
+
+def _outline(lowered: str) -> str:
+    """The letters of a text from a to z, look-alikes and runs as one.  Restoring a text
+    never changes its outline."""
+    letters = np.frombuffer(lowered.encode("utf-8", "surrogatepass").translate(_PLAIN, _LEFT_OUT), np.uint8)
+    return letters[np.flatnonzero(np.diff(letters, prepend=0))].tobytes().decode("ascii")
+
+
+class StemSearch:
+    """Finds given word beginnings in texts, also behind disguises.
+
+    Most texts hold none: where the outline of none is in that of the text, it need not
+    be restored."""
+
+    def __init__(self, stems: Iterable[str], restorer: Restorer):
+        self.restorer, self.found_by, self.outlines = restorer, ahocorasick.Automaton(), ahocorasick.Automaton()
+        for stem in stems:
+            self.found_by.add_word(stem.rstrip(), stem)
+            self.outlines.add_word(_outline(stem), True)
+        self.any, self.everywhere = len(self.found_by) > 0, "" in self.outlines
+        if self.any:
+            self.found_by.make_automaton()
+            self.outlines.make_automaton()
+
+    def possible(self, text: str) -> bool:
+        return self.any and (self.everywhere or next(self.outlines.iter(_outline(text.lower())), None) is not None)
+
+    def find(self, text: str) -> set[str]:
+        found: set[str] = set()
+        if not self.possible(text):
+            return found
+        lowered = self.restorer.restore(text).lower()
+        for end, stem in self.found_by.iter(lowered):
+            start = end - len(stem.rstrip()) + 1
+            if stem in found or (start and lowered[start - 1].isalpha()):
+                continue
+            if stem[-1] != " " or not lowered[end + 1 : end + 2].isalpha():
+                found.add(stem)
+        return found
+
+
 @dataclass
 class ToxicityModel:
     """Chance of toxicity given each telling word beginning, the chance without any
@@ -284,138 +370,128 @@ class ToxicityModel:
 
     def scorer(self):
         """A function from a text to its score; built once per task."""
-        restorer, found_by = Restorer(self.counts, self.words), ahocorasick.Automaton()
-        for stem, chance in self.chances.items():
-            found_by.add_word(stem.rstrip(), (stem, len(stem.rstrip()), chance))
-        if self.chances:
-            found_by.make_automaton()
+        restorer = Restorer(self.counts, self.words)
+        search = StemSearch(self.chances, restorer)
         # A find behind a disguise takes a word that is telling beyond doubt.
         certain = {s for s, chance in self.chances.items() if chance >= CERTAIN}
         telling = {w: next((s for s in (w[:n] for n in STEM_LENGTHS) if s in certain), None) for w in self.words}
         hidden = HiddenWords((w for w, stem in telling.items() if stem), restorer)
 
         def score(text: str | None) -> float:
-            clean, seen = 1 - self.base, set()
-            if text and self.chances:
-                text = text.replace("|3", "b")
-                for stem in {telling[w] for w in hidden.find(text)}:
-                    seen.add(stem)
-                    clean *= 1 - self.chances[stem]
-                lowered = restorer.restore(text).lower()
-                for end, (stem, size, chance) in found_by.iter(lowered):
-                    start = end - size + 1
-                    if size < len(stem) and lowered[end + 1 : end + 2].isalpha():
-                        continue
-                    if stem not in seen and (start == 0 or not lowered[start - 1].isalpha()):
-                        seen.add(stem)
-                        clean *= 1 - chance
-            return 1 - clean
+            text = (text or "").replace("|3", "b")
+            if not search.possible(text):
+                return self.base
+            found = {telling[w] for w in hidden.find(text)} | search.find(text)
+            return 1 - (1 - self.base) * math.prod(1 - self.chances[stem] for stem in sorted(found))
 
         return score
 
 
-def _stems(text: str | None, restorer: Restorer) -> set[str]:
-    words = set(_WORD.findall(restorer.restore(text or "").lower()))
-    return {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n} | {w + " " for w in words if len(w) in SHORT_LENGTHS}
+def _beginnings(word: str) -> tuple[str, ...]:
+    if len(word) in SHORT_LENGTHS:
+        return (word + " ",)
+    return tuple(word[:n] for n in STEM_LENGTHS if len(word) >= n)
+
+
+def _stem_finder(counts: np.ndarray, words: dict[str, int]) -> Callable[[str], set[str]]:
+    """A function that finds all word beginnings in a text, disguised words restored."""
+    restorer, known = Restorer(counts, words), Remembered(_beginnings, 30_000)
+    return lambda text: set().union(*map(known.__getitem__, set(_WORD.findall(restorer.restore(text).lower()))))
+
+
+def _strongest(found: DataFrame, order: list[str]) -> dict[str, int]:
+    """How many rows of ``found`` (stems) have each word beginning as their first in ``order``."""
+    place = {stem: k for k, stem in enumerate(order)}
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = [min((place[s] for s in stems if s in place), default=None) for stems in batch.column(0).to_pylist()]
+            yield pa.record_batch([pa.array(places, pa.int32())], ["place"])
+
+    votes = found.mapInArrow(first, "place int").where("place is not null").groupBy("place").agg(F.count("*").alias("n"))
+    return {order[r.place]: r.n for r in votes.collect()}
 
 
 def choose_stems(
-    found: list[set[str]], toxic: np.ndarray, clean_weight: float = 1.0, least: int = 3, frequent: float = 0.02
-) -> list[str]:
-    """Word beginnings that mark toxic documents.
-
-    First all that occur in a share ``frequent`` of the toxic documents, then those
-    that explain documents still left open, until none explains ``least`` more.
-    Of beginnings that continue each other only one is taken.  A clean document
-    counts ``clean_weight`` times, as it stands for so many more than a toxic one.
+    found: DataFrame, toxic: dict[str, int], clean: dict[str, int], n_toxic: int, least: float, frequent: float = 0.02
+) -> tuple[list[str], int]:
+    """Word beginnings that mark toxic documents, and how many of these have none.
+
+    ``found`` has the ``stems`` in every toxic document, ``toxic`` and ``clean`` the
+    number of documents with each candidate.  First all that occur in a share
+    ``frequent`` of the toxic documents are taken; of those that continue each other
+    only one.  Then, in turns, every document still open names its strongest candidate,
+    and those that explain ``least`` documents more are taken, until there are none.
     """
-    clean = Counter(s for f, t in zip(found, toxic) if not t for s in f)
-    open_docs, chosen = [f for f, t in zip(found, toxic) if t], []
-    enough = max(5, frequent * len(open_docs))
-    counts = Counter(s for f in open_docs for s in f)
 
-    def strength(stem: str) -> tuple[float, int, str]:
+    def ordered(counts: dict[str, int], least: float) -> list[str]:
         # Among equally frequent beginnings of one word the longest is the most specific.
-        return counts[stem] - clean_weight * clean[stem], len(stem), stem
+        strength = {s: (n - clean[s], len(s), s) for s, n in counts.items() if s in toxic and n - clean[s] >= least}
+        return sorted(strength, key=strength.get, reverse=True)
 
-    for stem in sorted((s for s, n in counts.items() if n >= enough), key=strength, reverse=True):
+    chosen: list[str] = []
+    for stem in ordered({s: n for s, n in toxic.items() if n >= max(5, frequent * n_toxic)}, 0):
         if not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
             chosen.append(stem)
-    open_docs = [f for f in open_docs if f.isdisjoint(chosen)]
-    while open_docs:
-        counts = Counter(s for f in open_docs for s in f)
-        stem = max(counts, key=strength, default=None)
-        if stem is None or strength(stem)[0] < least:
-            break
-        chosen.append(stem)
-        open_docs = [f for f in open_docs if stem not in f]
-    return chosen
-
-
-def fit_chances(
-    found: list[set[str]], toxic: np.ndarray, chosen: list[str], clean_weight: float = 1.0
-) -> dict[str, float]:
-    """Chance that a document is toxic given each word beginning alone, drawn
-    towards zero for rare ones.  Abusive words tend to come together, so a joint
-    fit would share one weight between them and miss documents with a single one."""
-    out = {}
-    for stem in chosen:
-        has = np.array([stem in f for f in found])
-        hits = toxic[has].sum()
-        out[stem] = float((hits + 0.5) / (hits + clean_weight * (has.sum() - hits) + 3))
-    return out
-
-
-def fit_toxicity(docs: DataFrame, labels: DataFrame, most_per_class: int = 2_000, most_stems: int = 5_000) -> ToxicityModel:
-    """Fit on the labelled documents (``labels``: doc_id, toxic 0/1).
-
-    The character counts cover all of ``docs``.  The scorer learns from at most
-    ``most_per_class`` toxic and as many clean documents, picked by a hash of the
-    id, and considers the ``most_stems`` most frequent telling word beginnings.
-    Null labels and labels of unknown documents are left out; without toxic
-    labels every document gets the same low score.
+    new = chosen
+    while True:
+        if new:
+            found = found.where(~F.arrays_overlap("stems", F.array(*map(F.lit, new))))
+        left = found.select(F.explode("stems").alias("stem")).groupBy("stem").agg(F.count("*").alias("n"))
+        order = ordered({r.stem: r.n for r in left.collect()}, least)
+        if not order:
+            return chosen, found.count()
+        # The strongest of all is named by every document that holds it, so each turn takes one or more.
+        new = ordered(_strongest(found, order), least)
+        chosen = chosen + new
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rare: float = 0.0015) -> ToxicityModel:
+    """Fit on all labelled documents (``labels``: doc_id, toxic 0/1).
+
+    The character counts cover all of ``docs``.  The scorer considers every word
+    beginning in a share ``rare`` of the toxic documents, 3 at least, that clean
+    documents hardly have.  Null labels and labels of unknown documents are left out;
+    without toxic labels every document gets the same low score.
+
+    A word beginning's chance is that of a document with it alone, drawn towards zero
+    for rare ones.  Abusive words tend to come together, so a joint fit would share one
+    weight between them and miss documents with a single one.
     """
     counts = character_counts(docs)
-    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    picked = [
-        known.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_per_class)
-        for value in (0, 1)
-    ]
-    rows = write_table(
-        docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("toxic", "text"),
-        "labelled_texts",
-    )
-    words = word_counts(rows)
-
-    def stems(batches: Iterator[pa.RecordBatch], known_stems: set[str] | None = None) -> Iterator[pa.RecordBatch]:
-        restorer = Restorer(counts, words)
-        for batch in batches:
-            found = [_stems(t.as_py(), restorer) for t in batch.column(1)]
-            found = [sorted(f if known_stems is None else f & known_stems) for f in found]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).cast(pa.int32()), pa.array(found, pa.list_(pa.string()))], ["toxic", "stems"]
-            )
-
-    schema = "toxic int, stems array<string>"
-    toxic_rows = F.sum("toxic")
-    labelled, used = (x.agg(toxic_rows.alias("toxic"), F.count("*").alias("n")).first() for x in (known, rows))
-    if not used.toxic:
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    # Labels are many but small: hashed per partition, so that the texts need no sort.
+    labelled = docs.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id").select("toxic", "text")
+    rows = write_table(labelled, "labelled_texts")
+    frequent_words = word_counts(rows)
+    words = {r.found: r.n for r in frequent_words}
+    n_toxic = rows.where("toxic = 1").count()
+    if not n_toxic:
         return ToxicityModel({}, 0.0, counts, words)
-    clean_weight = max(1.0, (labelled.n - labelled.toxic) / max(1, used.n - used.toxic) * used.toxic / labelled.toxic)
-    telling = (
-        rows.mapInArrow(stems, schema).select("toxic", F.explode("stems").alias("stem"))
-        .groupBy("stem").agg(toxic_rows.alias("toxic"), F.count("*").alias("n"))
-        .where((F.col("toxic") > 1) & (F.col("toxic") >= 10 * clean_weight * (F.col("n") - F.col("toxic"))))
-        .orderBy(F.desc("toxic"), "stem").limit(most_stems)
-    )
-    candidates = {r.stem for r in telling.collect()}
-    if not candidates:
+    least = max(3, rare * n_toxic)
+    stems = text_counts(rows.where("toxic = 1"), lambda: _stem_finder(counts, words))
+    toxic = {r.found: r.n for r in stems.where(F.col("n") >= least).collect()}
+    # What begins a usual word of clean texts needs no search.
+    for word in frequent_words:
+        for stem in _beginnings(word.found):
+            if toxic.get(stem, math.inf) < TELLING * word.clean:
+                del toxic[stem]
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        search = StemSearch(toxic, Restorer(counts, words))
+        for batch in batches:
+            found = [sorted(search.find(text.as_py() or "")) for text in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["toxic", "stems"])
+
+    found = write_table(rows.mapInArrow(searched, "toxic int, stems array<string>"), "telling_stems")
+    in_clean = found.where("toxic = 0").select(F.explode("stems").alias("stem")).groupBy("stem").agg(F.count("*").alias("n"))
+    clean = dict.fromkeys(toxic, 0) | {r.stem: r.n for r in in_clean.collect()}
+    toxic = {s: n for s, n in toxic.items() if n >= TELLING * clean[s]}
+    if not toxic:
         return ToxicityModel({}, 0.0, counts, words)
-    found = rows.mapInArrow(lambda batches: stems(batches, candidates), schema).collect()
-    toxic, sets = np.array([r.toxic for r in found], float), [set(r.stems) for r in found]
-    chosen = choose_stems(sets, toxic, clean_weight)
-    unexplained = float(np.mean([f.isdisjoint(chosen) for f, t in zip(sets, toxic) if t]))
-    return ToxicityModel(fit_chances(sets, toxic, chosen, clean_weight), unexplained / 2, counts, words)
+    chosen, unexplained = choose_stems(found.where("toxic = 1").select("stems"), toxic, clean, n_toxic, least)
+    chances = {s: (toxic[s] + 0.5) / (toxic[s] + clean[s] + 3) for s in chosen}
+    return ToxicityModel(chances, unexplained / n_toxic / 2, counts, words)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -13,6 +13,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 pytest.importorskip("pdforge.llm")
 
@@ -113,6 +114,18 @@ def test_short_words_and_repeated_letters_are_found(spark):
     assert score("the qoxen here") < 0.5
 
 
+def test_every_labelled_document_counts(spark):
+    """A made-up insult that only the last toxic documents in the order of a hash have."""
+    rng = random.Random(12)
+    ids = [r.id for r in spark.range(5_000).where("id % 2 = 0").orderBy(F.xxhash64("id"), "id").collect()]
+    marks = dict.fromkeys(ids, " blorgface ") | dict.fromkeys(ids[2_100:], " quazzlewit ")
+    table = spark.createDataFrame([(k, sentence(rng, 5) + marks.get(k, " ") + sentence(rng, 2)) for k in range(5_000)], "doc_id long, text string")
+    labels = spark.range(5_000).selectExpr("id as doc_id", "int(id % 2 = 0) as toxic")
+    score = toxicity.fit_toxicity(table, labels).scorer()
+    assert score("the blorgface here") >= 0.5 and score("the quazzlewit here") >= 0.5
+    assert score("the blanket here") < 0.5
+
+
 def test_token_files_give_back_every_id(spark, corpus):
     from tokenizers import Tokenizer
 
