@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 pytest.importorskip("pdforge.llm")
 
+import corpus_pipeline
 from pdforge.llm import decontaminate, graph_search, mixing, page_text, personal_data, secret_scan, sharding, simhash
 from pdforge.llm import token_files, toxicity
 from pdforge.llm.components import connected_components
@@ -114,18 +115,30 @@ def test_short_words_and_repeated_letters_are_found(spark):
     assert score("the qoxen here") < 0.5
 
 
-def test_every_labelled_document_counts(spark):
-    """A made-up insult that only the last toxic documents in the order of a hash have."""
+@pytest.fixture(scope="module")
+def many_labelled(spark):
+    """Documents and labels with a made-up insult that only the last toxic documents in the
+    order of a hash have."""
     rng = random.Random(12)
     ids = [r.id for r in spark.range(5_000).where("id % 2 = 0").orderBy(F.xxhash64("id"), "id").collect()]
     marks = dict.fromkeys(ids, " blorgface ") | dict.fromkeys(ids[2_100:], " quazzlewit ")
     table = spark.createDataFrame([(k, sentence(rng, 5) + marks.get(k, " ") + sentence(rng, 2)) for k in range(5_000)], "doc_id long, text string")
-    labels = spark.range(5_000).selectExpr("id as doc_id", "int(id % 2 = 0) as toxic")
-    score = toxicity.fit_toxicity(table, labels).scorer()
+    return table, spark.range(5_000).selectExpr("id as doc_id", "int(id % 2 = 0) as toxic")
+
+
+def test_every_labelled_document_counts(many_labelled):
+    score = toxicity.fit_toxicity(*many_labelled).scorer()
     assert score("the blorgface here") >= 0.5 and score("the quazzlewit here") >= 0.5
     assert score("the blanket here") < 0.5
 
 
+def test_the_pipeline_drops_every_kind_of_toxic_document(spark, many_labelled, tmp_path):
+    docs, labels = many_labelled
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in kept.select("doc_id").collect()) == list(range(1, 5_000, 2))
+
+
 def test_token_files_give_back_every_id(spark, corpus):
     from tokenizers import Tokenizer
 
