@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pdforge.operators import logit
+from pdforge.operators import logit, selection
 
 
 def test_fits_and_clustered_errors(spark):
@@ -26,3 +26,15 @@ def test_fits_and_clustered_errors(spark):
         want = bread @ scores.T @ scores @ bread * clusters / (clusters - 1) * 1499 / (1500 - len(beta))
         assert fit.converged and [fit.beta[t] for t in fit.terms] == pytest.approx(beta.tolist(), abs=1e-8)
         assert logit.cluster_robust_covariance(fit, meat, clusters) == pytest.approx(want, rel=1e-6)
+
+
+def test_selection_groups_the_loans_once(spark, monkeypatch):
+    """Every round reads the same grouped rows."""
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 3, (3000, 3)) / 2.0
+    y = (rng.random(3000) < 1 / (1 + np.exp(2 - x[:, 0] - x[:, 1]))).astype(int)
+    df = spark.createDataFrame([(k // 3, *map(float, v), int(t)) for k, (v, t) in enumerate(zip(x, y))], "id long, a double, b double, c double, y int")
+    table, calls, grouped = logit.binomial_table(df, ["a", "b", "c"], "y", ["id"]), [], logit.by_cluster
+    monkeypatch.setattr(selection, "by_cluster", lambda *args: calls.append(1) or grouped(*args))
+    steps, chosen = selection.forward_selection(logit.binomial_table(df, ["a", "b", "c"], "y"), table, ["a", "b", "c"])
+    assert {"a", "b"} <= set(chosen) and len(steps) == len(chosen) and len(calls) == 1
