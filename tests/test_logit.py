@@ -38,3 +38,20 @@ def test_selection_groups_the_loans_once(spark, monkeypatch):
     monkeypatch.setattr(selection, "by_cluster", lambda *args: calls.append(1) or grouped(*args))
     steps, chosen = selection.forward_selection(logit.binomial_table(df, ["a", "b", "c"], "y"), table, ["a", "b", "c"])
     assert {"a", "b"} <= set(chosen) and len(steps) == len(chosen) and len(calls) == 1
+
+
+def test_selection_rounds_go_on_from_the_last_model(spark, monkeypatch):
+    """A later round takes fewer passes than one from zero, and finds the same p-values."""
+    rng = np.random.default_rng(5)
+    x = rng.integers(0, 3, (4000, 3)) / 2.0
+    y = (rng.random(4000) < 1 / (1 + np.exp(3 - x.sum(1)))).astype(int)
+    df = spark.createDataFrame([(k // 4, *map(float, v), int(t)) for k, (v, t) in enumerate(zip(x, y))], "id long, a double, b double, c double, y int")
+    patterns, loans = logit.binomial_table(df, ["a", "b", "c"], "y"), logit.binomial_table(df, ["a", "b", "c"], "y", ["id"])
+    passes, fitted = [], selection.fit_many
+    monkeypatch.setattr(selection, "fit_many", lambda *args, **more: (fits := fitted(*args, **more)) and passes.append(max(f.iterations for f in fits)) or fits)
+    steps, chosen = selection.forward_selection(patterns, loans, ["a", "b", "c"])
+    assert len(chosen) == 3 and passes[2] < passes[0]
+    (last,) = fitted(patterns, ["a", "b", "c"], [logit.Spec("last", chosen)])
+    meats, clusters = logit.cluster_meat(loans, ["a", "b", "c"], [last])
+    rows = logit.coefficient_rows(last, logit.cluster_robust_covariance(last, meats[0], clusters))
+    assert steps[-1][2] == pytest.approx(rows[-1][4], rel=1e-6)

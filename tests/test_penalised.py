@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from pdforge.operators.logit import CONST, Spec, fit_many, newton_steps
+from pdforge.operators.logit import CONST, Fit, Spec, fit_many, held_out_aucs, in_blocks, newton_steps
 from pdforge.operators.selection import penalised_cv
 
 FEATURES = ["a", "b", "c", "d"]
@@ -89,3 +89,15 @@ def test_penalty_with_the_best_held_out_area_is_chosen(data, table, ratios):
     np.testing.assert_allclose(areas, want, atol=2e-3)
     assert (c, r) == grid[areas.index(area)] and area == max(areas)
     assert excess_slope(x, y, refit.beta, r / c, (1 - r) / c) < 1e-5
+
+
+@pytest.mark.parametrize("scores_per_task", [7, 1000])
+def test_held_out_areas_are_exact_however_the_scores_are_cut(data, table, scores_per_task):
+    """``a`` alone has a coefficient in the first models, so most of their scores are tied."""
+    x, y, fold = data
+    slopes = [(1.0, 0.0), (-1.0, 0.0), (0.3, 0.7)]
+    fits = [Fit(Spec((i, f), FEATURES, holdout=f), {CONST: -1.0, "a": a, "b": b, "c": 0.0, "d": 0.0}, np.eye(5), 0.0, 0.0, True, 1)
+            for i, (a, b) in enumerate(slopes) for f in range(5)]
+    got = held_out_aucs(in_blocks(table, FEATURES, "fold"), fits, scores_per_task)
+    want = [area_under_curve((-1 + a * x[fold == f, 0] + b * x[fold == f, 1]).round(12), y[fold == f]) for a, b in slopes for f in range(5)]
+    np.testing.assert_allclose(got, want, rtol=1e-12)
