period_density_histograms: keep only the two compared periods

Symptom: The job shuffled and cached the public panel of every period and column, though it compares two periods.
Evidence: The cache stood before the filter on the period, so the scan read all columns and no period was left out. On the small input 281,541 rows were shuffled, where the two periods have 10,265.
Fix: The two periods and the compared columns are picked before the cache. The filter now reaches the scan, and the result is the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 763 -> 370 s, shuffle 1.92 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 0.67 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2589 -> 540 s, shuffle 11.48 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 45.05 -> 3.98 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 201 -> 68 MB; with hot keys, at 1 GB of input CPU 738 -> 351 s, shuffle 1.92 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 0.67 GB, longest task 16 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -143,8 +143,10 @@ def pair_density_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_density_histograms(spark: SparkSession, data_dir: str, expected_period: int = 25, actual_period: int = 26) -> DataFrame:
     """Density of every double column in two periods, on the deciles of the first."""
-    rows = complete_public_rows(current_panel(read_loan_months(spark, data_dir))).persist()
+    rows = complete_public_rows(current_panel(read_loan_months(spark, data_dir)))
     doubles = [c for c, t in rows.dtypes if t == "double"]
+    # Spark moves no filter or choice of columns past a cache, so both come before it.
+    rows = rows.where(F.col("time").isin(expected_period, actual_period)).select("time", *doubles).persist()
     expected, actual = (rows.where(F.col("time") == t) for t in (expected_period, actual_period))
     found = density_histograms(expected, actual, doubles)
     rows.unpersist()

@@ -11,6 +11,7 @@ import pytest
 
 from pdforge.operators.densities import density_histograms, pair_densities
 from pdforge.plans import profile
+from pdforge.sources.panel import PANEL_COLUMNS, PANEL_TYPES
 
 COLUMNS = {"whole": "int", "skewed": "double", "equal": "double", "none": "double"}
 
@@ -77,3 +78,32 @@ def test_density_of_a_period_adds_up_to_one(spark, sf01):
     for _, own in found.groupby("column_name"):
         width = own.bin_right - own.bin_left
         assert (own.e_density * width).sum() == pytest.approx(1) and (own.a_density * width).sum() == pytest.approx(1)
+
+
+def test_periods_are_picked_before_the_panel_is_kept(spark, tmp_path, monkeypatch):
+    """Restated, repeated and incomplete loan-months, and those of other periods."""
+    usual = dict(orig_time=20, sample="public", FICO_orig_time=700.0, default_time=0, interest_rate_time=5.0, reported_at="2020-05-01")
+    rows = [dict(usual, id=k, time=t, LTV_time=50.0 + k * (t - 24)) for t in (24, 25, 26, 27) for k in range(20)]
+    rows += [dict(rows[25], LTV_time=69.0, reported_at="2020-05-02")] * 2  # loan 5 in period 25
+    rows += [dict(usual, id=k, time=25, LTV_time=v) for k, v in ((90, None), (91, math.nan))]
+    rows += [dict(usual, id=92, time=25, LTV_time=60.0, sample="private"), dict(usual, id=93, time=25, LTV_time=60.0, default_time=None)]
+    schema = ", ".join(f"{c} {'string' if c == 'reported_at' else PANEL_TYPES[c]}" for c in PANEL_COLUMNS)
+    df = spark.createDataFrame([tuple(r.get(c) for c in PANEL_COLUMNS) for r in rows], schema)
+    df.withColumn("reported_at", df.reported_at.cast("timestamp")).write.parquet(str(tmp_path / "loan_months.parquet"))
+
+    plans = []
+
+    def compared(expected, actual, columns):
+        plans.append(expected._jdf.queryExecution().executedPlan().toString())
+        return density_histograms(expected, actual, columns)
+
+    monkeypatch.setattr(profile, "density_histograms", compared)
+    found = profile.period_density_histograms(spark, str(tmp_path)).toPandas()
+    assert set(found.column_name) == {"LTV_time"}
+    e = np.array([69.0 if k == 5 else 50.0 + k for k in range(20)])
+    edges = np.unique(np.quantile(e, np.arange(11) / 10))
+    np.testing.assert_allclose([*found.bin_left, found.bin_right.iloc[-1]], edges)
+    assert found.n_expected.tolist() == np.histogram(e, edges)[0].tolist()
+    assert found.n_actual.tolist() == np.histogram(50.0 + 2 * np.arange(20), edges)[0].tolist()
+    scan = next(line for line in plans[0].splitlines() if "FileScan" in line)
+    assert "In(time, [25,26])" in scan.split("PushedFilters")[1] and "balance_orig_time" in scan and "payoff_time" not in scan
