@@ -3,7 +3,7 @@ same records, with an error that allows for the records of a loan going together
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pdforge.operators.discrimination import cumulate_score_counts
@@ -13,6 +13,8 @@ from pdforge.sources.sinks import write_table
 # Records of a frequent score find their placement in so many parts of a join.
 SPREAD = 16
 PAIR = ["model_a", "model_b"]
+# A pair of models has two sides: the scores of the first and those of the second.
+SIDE = [*PAIR, "sign"]
 
 
 def paired_records(records: DataFrame) -> DataFrame:
@@ -29,23 +31,42 @@ def paired_records(records: DataFrame) -> DataFrame:
     )
 
 
-def gini_differences(records: DataFrame) -> DataFrame:
+def score_placements(counts: DataFrame, frequent: Column) -> DataFrame:
+    """Placement of every score among the records of its side, from the records with each
+    outcome that have it (``pos`` and ``neg``).
+
+    That is the share of the records with the other outcome that the score orders rightly
+    against an event (``_event``) and against a non-event (``_other``); ties count one half.
+    A ``frequent`` score has a row for each ``part`` of its records, any other a single one.
+    """
+    parts = F.when(frequent, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    return cumulate_score_counts(counts, SIDE, "pd").select(
+        *SIDE, "pd", F.try_divide(F.col("neg_before") + F.col("neg") / 2, "_N").alias("_event"),
+        F.try_divide(F.col("_P") - F.col("pos_before") - F.col("pos") / 2, "_P").alias("_other"), F.explode(parts).alias("part"),
+    )
+
+
+def gini_differences(records: DataFrame, hot_rows: int = 10_000) -> DataFrame:
     """One row per pair of models with common records: the Gini of both, their difference
-    and its confidence interval.  These are null without both outcomes or a second loan."""
+    and its confidence interval.  These are null without both outcomes or a second loan.
+
+    Scores on more than ``hot_rows`` records, and on a thousandth of all, are spread over
+    ``SPREAD`` parts of the join that looks up placements, so no task gets all their
+    records.  There are fewer than a thousand of them.
+    """
     pairs = write_table(paired_records(records), "paired_records")
     sides = pairs.select(*PAIR, "id", "time", "outcome", F.inline(F.array(
         F.struct(F.lit(1).alias("sign"), F.col("pd_a").alias("pd")), F.struct(F.lit(-1).alias("sign"), F.col("pd_b").alias("pd"))
     )))
-    keys = [*PAIR, "sign"]
-    counts = sides.groupBy(*keys, "pd").agg(F.count_if(F.col("outcome") == 1).alias("pos"), F.count_if(F.col("outcome") == 0).alias("neg"))
-    # Share of the records with the other outcome that the score orders rightly against
-    # an event and against a non-event; ties count one half.
-    placed = cumulate_score_counts(counts, keys, "pd").select(
-        *keys, "pd", F.try_divide(F.col("neg_before") + F.col("neg") / 2, "_N").alias("_event"),
-        F.try_divide(F.col("_P") - F.col("pos_before") - F.col("pos") / 2, "_P").alias("_other"),
-        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"),
-    )
-    found = sides.withColumn("part", F.pmod(F.hash("id"), F.lit(SPREAD))).join(placed, [*keys, "pd", "part"])
+    counts = write_table(sides.groupBy(*SIDE, "pd").agg(
+        F.count_if(F.col("outcome") == 1).alias("pos"), F.count_if(F.col("outcome") == 0).alias("neg")
+    ), "score_counts")
+    n = F.col("pos") + F.col("neg")
+    frequent = n > max(hot_rows, (counts.agg(F.sum(n)).first()[0] or 0) // 1000)
+    hot = counts.where(frequent).select(*SIDE, "pd", F.lit(True).alias("_hot"))
+    own_part = F.when(F.col("_hot").isNotNull(), F.pmod(F.hash("id", "time"), F.lit(SPREAD))).otherwise(0)
+    spread_out = sides.join(F.broadcast(hot), [*SIDE, "pd"], "left").withColumn("part", own_part)
+    found = spread_out.join(score_placements(counts, frequent), [*SIDE, "pd", "part"])
     placement = F.when(F.col("outcome") == 1, F.col("_event")).otherwise(F.col("_other"))
     first, event = F.col("sign") == 1, F.col("outcome") == 1
     # Per loan: records, and placements in model a less those in model b, by outcome.
@@ -64,7 +85,7 @@ def gini_differences(records: DataFrame) -> DataFrame:
     own = F.try_divide(2 * (F.col("a") - F.col("b")) - F.col("gini_diff") * F.col("events"), "n_events") + F.try_divide(
         2 * F.col("rest") - F.col("gini_diff") * F.col("others"), "n_others"
     )
-    spread = loans.join(totals, PAIR).groupBy(*PAIR).agg(F.sum(own * own).alias("_squares"))
+    spread = loans.join(F.broadcast(totals), PAIR).groupBy(*PAIR).agg(F.sum(own * own).alias("_squares"))
     error = F.sqrt(F.try_divide("n_loans", F.col("n_loans") - 1) * F.col("_squares"))
     return totals.join(spread, PAIR).withColumn("std_error", F.when(known, error)).select(
         *PAIR, (F.col("n_events") + F.col("n_others")).alias("n"), "n_events", "n_loans", "gini_a", "gini_b", "gini_diff", "std_error",

@@ -8,8 +8,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from pdforge.operators.model_differences import gini_differences
+from pdforge.operators.model_differences import SPREAD, gini_differences, score_placements
 from pdforge.plans import portfolio, tapes
 from pdforge.sources.panel import read_table
 
@@ -53,6 +54,33 @@ def test_gini_differences(spark):
         assert [r.gini_a, r.gini_b, r.gini_diff, r.std_error, r.conf_low, r.conf_high] == pytest.approx(want, abs=1e-12)
 
 
+def test_only_frequent_scores_are_spread(spark):
+    """A score has one placement, a frequent one a copy for each part of its records."""
+    rows = [("a", "b", 1, 0.1, 0, 6), ("a", "b", 1, 0.2, 1, 1), ("a", "b", 1, 0.3, 1, 0)]
+    counts = spark.createDataFrame(rows, "model_a string, model_b string, sign int, pd double, pos long, neg long")
+    got = {(r.pd, r.part): (r._event, r._other) for r in score_placements(counts, F.col("pos") + F.col("neg") > 5).collect()}
+    assert got == {(0.1, k): (3 / 7, 1.0) for k in range(SPREAD)} | {(0.2, 0): (6.5 / 7, 0.75), (0.3, 0): (1.0, 0.25)}
+
+
+def test_frequent_scores_and_odd_records(spark):
+    """Spreading changes no result; a missing loan number is a loan, a missing score has no
+    placement, and no records give no rows."""
+    rng = random.Random(5)
+    rows = [(k, "ab"[k % 2], k // 8, k // 2 % 4, rng.choice([0.1, 0.1, 0.1, 0.2, rng.random()]), int(k // 2 % 7 == 0)) for k in range(800)]
+    schema = "obs_id long, model_name string, id long, time int, pd double, outcome int"
+
+    def found(rows, **options):
+        return [tuple(r)[2:] for r in gini_differences(spark.createDataFrame(rows, schema), **options).collect()]
+
+    odd = [(k, m, None if i == 3 else i, t, None if k == 50 else p, y) for k, m, i, t, p, y in rows]
+    known = [(k, m, 999 if i is None else i, t, p, y) for k, m, i, t, p, y in odd]
+    (usual,) = found(odd)
+    assert usual[0] == 399  # all but the record without a score
+    for other in (found(known), found(odd, hot_rows=20)):
+        assert other == [pytest.approx(usual, abs=1e-12)]
+    assert found([]) == []
+
+
 def test_monthly_run(spark, sf001, tmp_path):
     bins, coefs = (read_table(spark, sf001, f"scorecard_{t}").toPandas() for t in ("bins", "coefs"))
 
