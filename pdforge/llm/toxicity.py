op3_toxicity: shuffle only texts that may have a label

Symptom: Learning from labelled documents shuffled the text of nearly all documents, with or without a label.
Evidence: Texts and labels are joined by a shuffle, since labels grow with the corpus and can't be broadcast. On 0.51 GB the query wrote 586 MB of shuffle, of which counts of words and word beginnings were 131 MB.
Fix: Spark's own Bloom filter of the labelled ids now drops other texts before the shuffle. It takes a byte for each label and 8 MB at most, and the join stays exact. The job turns the filter on for this join only, as Spark by itself waits for tables over 10 GB.
Effect: at 0.6 GB of input CPU 713 -> 657 s, shuffle 0.67 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4358 -> 4293 s, shuffle 6.02 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 24.23 -> 24.22 GB, longest task 81 -> 78 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 361 -> 382 s, shuffle 0.21 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from pdforge.session import filtered_joins
 from pdforge.sources.sinks import write_table
 
 # Symbols of the language model: word break, a to z, any other letter.
@@ -460,9 +461,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rare: float = 0.0015) -> To
     """
     counts = character_counts(docs)
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    # Labels are many but small: hashed per partition, so that the texts need no sort.
-    labelled = docs.select("doc_id", "text").join(known.hint("shuffle_hash"), "doc_id").select("toxic", "text")
-    rows = write_table(labelled, "labelled_texts")
+    known = write_table(known, "known_labels")
+    # Labels are many but small: hashed per partition, so that the texts need no sort.  Texts
+    # without a label are left out before the shuffle; Spark does so only for a side with a condition.
+    labelled = docs.select("doc_id", "text").join(known.where("toxic in (0, 1)").hint("shuffle_hash"), "doc_id").select("toxic", "text")
+    with filtered_joins(docs.sparkSession, known.count()):
+        rows = write_table(labelled, "labelled_texts")
     frequent_words = word_counts(rows)
     words = {r.found: r.n for r in frequent_words}
     n_toxic = rows.where("toxic = 1").count()

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +36,34 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "pdf
     return spark
 
 
+@contextmanager
+def filtered_joins(spark: SparkSession, keys: int) -> Iterator[None]:
+    """Shuffle joins that run inside drop most rows without a partner before the shuffle.
+
+    Spark does this with a Bloom filter of the smaller side's ``keys``, but by itself only
+    for tables over 10 GB and few keys.  The filter takes a byte for each key and 8 MB at
+    most; beyond that it lets more rows pass.  The join stays exact.
+    """
+    bloom = "spark.sql.optimizer.runtime.bloomFilter"
+    settings = {
+        f"{bloom}.enabled": "true",
+        f"{bloom}.applicationSideScanSizeThreshold": "0",
+        f"{bloom}.creationSideThreshold": "1t",
+        f"{bloom}.expectedNumItems": str(max(keys, 1000)),
+        f"{bloom}.maxNumItems": str(max(keys, 1000)),
+        f"{bloom}.numBits": str(8 * max(keys, 1000)),
+        "spark.sql.autoBroadcastJoinThreshold": "-1",  # what Spark could broadcast gets no filter
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints of this session.
 

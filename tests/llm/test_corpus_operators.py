@@ -21,6 +21,7 @@ import corpus_pipeline
 from pdforge.llm import decontaminate, graph_search, mixing, page_text, personal_data, secret_scan, sharding, simhash
 from pdforge.llm import token_files, toxicity
 from pdforge.llm.components import connected_components
+from pdforge.sources.sinks import write_table
 
 DOCS = "doc_id long, text string, source string, copies int"
 SOME_WORDS = [f"{a}{b}{c}" for a in "bdgklmnprst" for b in "aeiou" for c in ("", "n", "r", "st")]
@@ -126,6 +127,27 @@ def many_labelled(spark):
     return table, spark.range(5_000).selectExpr("id as doc_id", "int(id % 2 = 0) as toxic")
 
 
+def test_texts_without_a_label_are_not_shuffled(spark, tmp_path, monkeypatch):
+    """The texts are made up.  Repeated documents stay, of repeated labels the toxic one counts."""
+    docs = [(k, f"text {k}") for k in range(3000)] + [(7, "text 7"), (8, None), (None, "no number")]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents"))
+    labels = [(k, int(k % 3 == 0)) for k in range(20)] + [(7, 1), (9, 0), (10, None), (11, 2), (12, None), (None, 1), (9999, 1)]
+    written = {}
+
+    def kept(df, name):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        written[name] = (write_table(df, name), plan)
+        return written[name][0]
+
+    monkeypatch.setattr(toxicity, "write_table", kept)
+    settings = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.optimizer.runtime.bloomFilter.numBits")}
+    toxicity.fit_toxicity(spark.read.parquet(str(tmp_path / "documents")), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    rows, plan = written["labelled_texts"]
+    want = [(int(k % 3 == 0 or k == 7), f"text {k}") for k in [*range(20), 7]] + [(0, None)]
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(want, key=repr)
+    assert "might_contain" in plan and settings == {k: spark.conf.get(k) for k in settings}
+
+
 def test_every_labelled_document_counts(many_labelled):
     score = toxicity.fit_toxicity(*many_labelled).scorer()
     assert score("the blorgface here") >= 0.5 and score("the quazzlewit here") >= 0.5
